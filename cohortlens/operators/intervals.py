@@ -72,5 +72,5 @@ def merge_intervals(df: DataFrame, key: str, start: str, end: str, tie_breaks: S
                     .drop("_bstarts"))
     labelled = starts.join(counts, [starts[key] == counts[key], starts[start].eqNullSafe(counts[start])], "inner") \
                      .drop(counts[key]).drop(counts[start])
-    return (labelled.withColumn(out, (F.col("_carry_n") + F.col("_local")).cast("long"))
-                    .drop("_carry_max", "_seen", "_start", "_local", "_carry_n"))
+    labelled = labelled.withColumn(out, (F.col("_carry_n") + F.col("_local")).cast("long"))
+    return labelled.select(*df.columns, out)

@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Row counts of frames already checked, by (application, semantic plan hash).
+_CHECKED_ROWS: dict[tuple[str, int], int] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it under ``max_rows``.
 
     Meant for dimensions that do not grow with the facts (code lists, payer
     lookups, grids).  A side over the limit is returned unhinted, and the
     optimizer picks a shuffle join (adaptive execution may still broadcast it
-    from runtime statistics).
+    from runtime statistics).  The count (capped at ``max_rows + 1``) is
+    remembered per semantically equal plan, so a list used by several joins
+    is checked once.
     """
-    n = df.limit(max_rows + 1).count()
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    n = _CHECKED_ROWS.get(key)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        _CHECKED_ROWS[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -29,21 +29,36 @@ from cohortlens.sources.sinks import replace_table
 from cohortlens.sources.tables import read_table
 
 
+# Stages shared by many reports: writing these once keeps report plans small
+# without paying a write for every step of the builds.
+HUB_STAGES = frozenset({
+    "code_list", "infant_records", "delivery_claims_qual", "delivery_episodes",
+    "newborn_records_ins", "delivery_records_ins",
+})
+
+
 class Study:
     """Inputs under ``location`` plus lazily built, optionally written, stages."""
 
-    def __init__(self, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, work_dir: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, work_dir: str | None = None,
+                 written: frozenset[str] | None = None):
         self.spark = spark
         self.location = location
         self.cfg = cfg
         self.work_dir = work_dir.rstrip("/") if work_dir else None
+        self.written = written
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, persist: bool = True) -> "Study":
-        """A study whose stages are written to a fresh folder under the checkpoint root."""
+    def open(cls, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, persist: bool = True,
+             written: frozenset[str] | None = None) -> "Study":
+        """A study whose stages are written to a fresh folder under the checkpoint root.
+
+        ``written`` limits the written stages to those names (``None`` writes
+        every build stage); the others stay part of the lazy plan.
+        """
         apply_settings(spark)
-        return cls(spark, location, cfg, new_work_dir(spark, "study") if persist else None)
+        return cls(spark, location, cfg, new_work_dir(spark, "study") if persist else None, written)
 
     # inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -55,7 +70,7 @@ class Study:
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._frames:
             df = build()
-            if self.work_dir:
+            if self.work_dir and (self.written is None or name in self.written):
                 df = replace_table(df, f"{self.work_dir}/{name}")
             self._frames[name] = df
         return self._frames[name]
