@@ -451,3 +451,41 @@ def baby_count_profile(spark: SparkSession, path: str) -> DataFrame:
 def distinct_claimants_approx(spark: SparkSession, path: str) -> DataFrame:
     st = _study(spark, path)
     return Q.distinct_claimants_approx(st.table("medical_adj"), st.table("med_dx"), st.code_list)
+
+
+# incremental builds ---------------------------------------------------------------------
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    from cohortlens.session import new_work_dir
+
+    root = new_work_dir(spark, label)
+    return f"{root}/result", f"{root}/checkpoint"
+
+
+def delivery_hits_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits appended as the diagnosis and claim-line feeds are read as streams."""
+    from cohortlens.sources.tables import stream_path
+    from cohortlens.streaming.delivery_hits import run_delivery_hits
+
+    st = _study(spark, path)
+    sink, ckpt = _stream_dirs(spark, "delivery-hits-stream")
+    return run_delivery_hits(spark, stream_path(path, "med_dx"), stream_path(path, "medical_adj"), st.code_list, sink, ckpt)
+
+
+def newborn_timing_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Per-infant newborn-claim timing maintained from streamed diagnosis and claim-line feeds."""
+    from cohortlens.sources.tables import stream_path
+    from cohortlens.streaming.newborn_timing import run_newborn_timing
+
+    st = _study(spark, path)
+    target, ckpt = _stream_dirs(spark, "newborn-timing-stream")
+    return run_newborn_timing(spark, stream_path(path, "med_dx"), stream_path(path, "medical_adj"), st.code_list,
+                              st.infant_spine, target, ckpt)
+
+
+def coverage_segments_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Every member's coverage segments maintained from a streamed monthly enrollment feed."""
+    from cohortlens.sources.tables import stream_path
+    from cohortlens.streaming.coverage import run_coverage_segments
+
+    target, ckpt = _stream_dirs(spark, "coverage-segments-stream")
+    return run_coverage_segments(spark, stream_path(path, "agg_yrmon_plan"), target, ckpt)
