@@ -56,11 +56,13 @@ def trim_code(s: str | Column) -> Column:
 def clean_text(s: str | Column) -> Column:
     """Fold accented Latin letters, curly quotes and dashes to ASCII, normalise spaces, trim.
 
-    U+00A0, U+2007 and U+202F become spaces; each run of whitespace (tabs and
+    Combining accents after a Latin letter are dropped, so decomposed and
+    precomposed spellings clean alike.  U+00A0, U+2007 and U+202F become spaces; each run of whitespace (tabs and
     Unicode spaces included) becomes one space; case is kept and other scripts
     are left unchanged.  Cleaning twice gives the same text as cleaning once.
     """
     col = F.col(s) if isinstance(s, str) else s
+    col = F.regexp_replace(col, r"(?<=[A-Za-z])\p{Mn}+", "")
     col = F.translate(col, _FOLD_FROM, _FOLD_TO)
     for src, dst in LATIN_LIGATURES.items():
         col = F.regexp_replace(col, src, dst)

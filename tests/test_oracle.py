@@ -1,0 +1,66 @@
+"""Each job with a SQL statement of its result is compared with that statement run by DuckDB.
+
+The SQL is the plain single-machine formulation (one window per person,
+library text functions); the jobs use the distributed formulations.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from cohortlens import jobs
+from cohortlens.plans.oracle import ORACLES
+from cohortlens.schemas import INPUTS
+
+CORE = ["infant_records", "delivery_claim_episodes", "delivery_episodes", "newborn_person_years",
+        "delivery_person_years", "infant_enrollment_pick", "code_list_build", "enrollment_segments_all"]
+
+
+def _cell(v):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return "NULL"
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        return v.date().isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, bool):
+        return str(v)
+    if isinstance(v, float):
+        return str(int(v)) if v.is_integer() else repr(round(v, 6))
+    return str(v)
+
+
+def _rows(df: pd.DataFrame):
+    return sorted(tuple(_cell(v) for v in row) for row in df.astype(object).values.tolist())
+
+
+def _duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for name in INPUTS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
+def _check(spark, folder, name):
+    got = getattr(jobs, name)(spark, folder).toPandas()
+    want = _duck(folder).execute(ORACLES[name]).df()
+    assert list(got.columns) == list(want.columns)
+    assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_job_matches_sql_smallest_scale(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "sf0.001"), name)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_job_matches_sql_on_dirty_rows(spark, data_root, name):
+    _check(spark, os.path.join(data_root, "odd"), name)
