@@ -489,3 +489,61 @@ def coverage_segments_stream(spark: SparkSession, path: str) -> DataFrame:
 
     target, ckpt = _stream_dirs(spark, "coverage-segments-stream")
     return run_coverage_segments(spark, stream_path(path, "agg_yrmon_plan"), target, ckpt)
+
+
+# further stages and exports ---------------------------------------------------------------
+def infant_enrollment_candidates(spark: SparkSession, path: str) -> DataFrame:
+    """Every (infant, coverage segment) pair the nearest-segment pick chooses from, with its distance."""
+    from cohortlens.plans.infants import segment_distances
+
+    st = _build(spark, path)
+    return segment_distances(st.infant_spine, st.infant_segments).select(
+        "pers_id", "dob", "birth_year", "plan", "ins", "seg_id", "seg_start", "seg_end", "n_months", "min_age_in_seg",
+        "days_to_enroll", "starts_before_dob")
+
+
+def newborn_code_hits(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort infants' newborn code hits with date, code, kind and signed days from birth."""
+    return _build(spark, path).newborn_hits.select("pers_id", "dob", "clm_id", "dos", "code", "code_type", "days_from_dob")
+
+
+def delivery_claims_staged(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits with their claim spans, birth date and age at service, before the maternal-age test."""
+    return _build(spark, path).delivery_staged
+
+
+def delivery_episode_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery episodes of every year, before the report-year filter and the payer join."""
+    st = _build(spark, path)
+    return st.episodes_all_years.select(
+        "pers_id", "episode_id", "episode_start", "episode_end", "episode_len_days", "admit_dt", "discharge_dt",
+        "cpt_dos_min", "cpt_dos_max", "dx_dos_min", "delivery_dt", "delivery_dt_src", "baby_count", "baby_count_coded",
+        "n_code_rows", "n_claims", "n_cpt_rows", "n_dx_rows", "dob", "mult_dob", "age_status", "age_at_delivery",
+        "delivery_year")
+
+
+def measure_series(spark: SparkSession, path: str) -> DataFrame:
+    """The benchmark comparison as a long series with readable measure names."""
+    return B.measure_series(benchmark_comparison(spark, path))
+
+
+def report_bundle(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the main report tables of one run (Parquet) and return the manifest of what was written."""
+    from cohortlens.session import new_work_dir
+    from cohortlens.sources.sinks import publish
+
+    st = _study(spark, path)
+    rec, eps = st.infant_records, st.delivery_episodes
+    tables = {
+        "cohort_summary": IR.cohort_summary(rec, st.cfg),
+        "claim_summary": IR.claim_summary(rec, st.cfg),
+        "infant_counts": IR.infant_counts(rec, st.cfg),
+        "infant_windows": IR.infant_windows(rec, st.cfg),
+        "time_to_first_claim": IR.time_to_first_claim(rec, st.cfg),
+        "delivery_report": DR.delivery_report(st.delivery_counts),
+        "episode_counts": DR.episode_counts(eps, st.cfg),
+        "benchmark_comparison": B.benchmark_comparison(DR.delivery_report(st.delivery_counts),
+                                                       IR.infant_counts(rec, st.cfg), st.benchmark_long),
+    }
+    notes = {k: str(v) for k, v in vars(st.cfg).items()}
+    return publish(tables, new_work_dir(spark, "reports"), notes=notes)

@@ -142,3 +142,14 @@ def enrollment_age_comparison(deliveries: DataFrame, newborns: DataFrame, bench_
              .withColumn("pct_diff_babies", ratio("diff_babies", "vital_n"))
     return out.select("pipeline", F.col("year").cast("int"), "ins", "n_persons", "n_babies", "vital_n",
                       "diff_persons", "pct_diff_persons", "diff_babies", "pct_diff_babies")
+
+
+MEASURE_NAMES = {"n": "Claims-based count", "vital_n": "Official births", "diff": "Difference",
+                 "pct_diff": "Relative difference"}
+
+
+def measure_series(comparison: DataFrame) -> DataFrame:
+    """Long series of a benchmark comparison with readable measure names, NULL values kept."""
+    cols = [F.col(c).cast("double").alias(MEASURE_NAMES[c]) for c in MEASURE_NAMES]
+    wide = comparison.select("pipeline", "year", "ins", *cols)
+    return wide.unpivot(["pipeline", "year", "ins"], list(MEASURE_NAMES.values()), "measure", "value")
