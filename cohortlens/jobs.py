@@ -21,7 +21,7 @@ from cohortlens.plans.study import HUB_STAGES, Study
 
 
 def _build(spark: SparkSession, path: str) -> Study:
-    """A study that writes every build stage (the build jobs' contract)."""
+    """A study that writes every build stage, as the build jobs promise."""
     return Study.open(spark, path)
 
 

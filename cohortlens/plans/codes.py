@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import clean_names, clean_text_columns
 from cohortlens.operators.predicates import strict_int
 from cohortlens.schemas import VITAL_STATS, conform
-from cohortlens.sources.reference import check_key
+from cohortlens.sources.lookups import check_key
 from cohortlens.sources.sheets import stack_sheets
 
 CODE_LIST_COLUMNS = ["tab", "code_type", "code", "description", "baby_count", "source_sheet"]

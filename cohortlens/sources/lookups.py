@@ -1,4 +1,4 @@
-"""Small typed tables: literal reference rows and parameter grids."""
+"""Small typed tables: literal lookup rows and parameter grids."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def check_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df
 
 
-def reference_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType, key: Sequence[str]) -> DataFrame:
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType, key: Sequence[str]) -> DataFrame:
     """A typed literal table whose ``key`` is checked non-NULL and unique."""
     return check_key(spark.createDataFrame(list(rows), schema), key)
 

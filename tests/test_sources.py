@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans.codes import build_code_list, load_benchmark
 from cohortlens.schemas import SchemaMismatch, conform, MED_DX
-from cohortlens.sources.reference import KeyViolation, check_key, parameter_grid, reference_table
+from cohortlens.sources.lookups import KeyViolation, check_key, parameter_grid, lookup_table
 from cohortlens.sources.sheets import stack_sheets
 from cohortlens.sources.sinks import publish, replace_table
 from cohortlens.sources.tables import read_table, stream_path
@@ -43,7 +43,7 @@ def test_benchmark_key_checks(spark):
     assert load_benchmark(df.limit(1)).count() == 1
     with pytest.raises(KeyViolation):
         check_key(spark.createDataFrame([(None,)], "k int"), ["k"])
-    assert reference_table(spark, [(1, "a")], "k int, v string", ["k"]).count() == 1
+    assert lookup_table(spark, [(1, "a")], "k int, v string", ["k"]).count() == 1
 
 
 def test_stack_sheets_pads_missing_columns(spark):
