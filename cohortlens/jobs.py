@@ -198,12 +198,12 @@ def newborn_stage_effect(spark: SparkSession, path: str) -> DataFrame:
 
 
 def claim_counts(spark: SparkSession, path: str) -> DataFrame:
-    st = _study(spark, path)
+    st = _study(spark, path).prepare_person_years()
     return B.claim_counts(_delivery_effect(st), _newborn_effect(st))
 
 
 def enrollment_qc(spark: SparkSession, path: str) -> DataFrame:
-    st = _study(spark, path)
+    st = _study(spark, path).prepare_person_years()
     return B.enrollment_qc(st.delivery_stages, st.newborn_stages)
 
 
@@ -212,11 +212,11 @@ def _dob_qc(st: Study) -> DataFrame:
 
 
 def dob_qc(spark: SparkSession, path: str) -> DataFrame:
-    return _dob_qc(_study(spark, path))
+    return _dob_qc(_study(spark, path).prepare_person_years())
 
 
 def dob_qc_overall(spark: SparkSession, path: str) -> DataFrame:
-    return B.dob_qc_overall(_dob_qc(_study(spark, path)))
+    return B.dob_qc_overall(_dob_qc(_study(spark, path).prepare_person_years()))
 
 
 def delivery_headline_comparison(spark: SparkSession, path: str) -> DataFrame:
@@ -237,7 +237,7 @@ def overall_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stages_vs_benchmark(spark: SparkSession, path: str) -> DataFrame:
-    st = _study(spark, path)
+    st = _study(spark, path).prepare_person_years()
     return B.stages_vs_benchmark(_delivery_stage_table(st), _newborn_stage_table(st), st.benchmark_long)
 
 
@@ -325,7 +325,7 @@ def newborn_window_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def benchmark_comparison(spark: SparkSession, path: str) -> DataFrame:
-    st = _study(spark, path)
+    st = _study(spark, path).prepare(["code_list"], ["infant_records"], ["delivery_episodes"])
     return B.benchmark_comparison(DR.delivery_report(st.delivery_counts), IR.infant_counts(st.infant_records, st.cfg),
                                   st.benchmark_long)
 
@@ -532,7 +532,7 @@ def report_bundle(spark: SparkSession, path: str) -> DataFrame:
     from cohortlens.session import new_work_dir
     from cohortlens.sources.sinks import publish
 
-    st = _study(spark, path)
+    st = _study(spark, path).prepare(["code_list"], ["infant_records"], ["delivery_episodes"])
     rec, eps = st.infant_records, st.delivery_episodes
     tables = {
         "cohort_summary": IR.cohort_summary(rec, st.cfg),

@@ -14,7 +14,9 @@ executor can read it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,7 @@ class Study:
         self.work_dir = work_dir.rstrip("/") if work_dir else None
         self.written = written
         self._frames: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, persist: bool = True,
@@ -72,9 +75,34 @@ class Study:
             df = build()
             if self.work_dir and (self.written is None or name in self.written):
                 df = replace_table(df, f"{self.work_dir}/{name}")
-            self._frames[name] = df
+            with self._lock:
+                self._frames.setdefault(name, df)
         return self._frames[name]
 
+    def prepare(self, shared: Sequence[str], *chains: Sequence[str]) -> "Study":
+        """Build ``shared`` stages, then each chain of stages in its own driver thread.
+
+        Chains that only share the ``shared`` stages run as concurrent Spark
+        jobs, so one chain's single-task scans or small stages do not leave the
+        cluster idle while another waits.
+        """
+        for name in shared:
+            getattr(self, name)
+        if chains:
+            with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+                list(pool.map(lambda chain: [getattr(self, n) for n in chain], chains))
+        return self
+
+    def prepare_infants(self) -> "Study":
+        """Build the infant stages with the three independent branches side by side."""
+        return self.prepare(["code_list", "infant_spine"], ["infant_segments", "infant_pick"],
+                            ["newborn_hits", "newborn_timing"], ["any_claim_timing"])
+
+    def prepare_person_years(self) -> "Study":
+        """Build the newborn and delivery person-year stages side by side."""
+        return self.prepare(["code_list"], ["newborn_flagged", "newborn_records", "newborn_person_years"],
+                            ["delivery_flagged", "delivery_records", "delivery_person_years"])
+
     # code lists and benchmark ---------------------------------------------
     @property
     def code_list(self) -> DataFrame:
@@ -119,6 +147,8 @@ class Study:
 
     @property
     def infant_records(self) -> DataFrame:
+        if "infant_records" not in self._frames and self.work_dir:
+            self.prepare_infants()
         return self._stage("infant_records", lambda: I.infant_records(
             self.infant_spine, self.infant_pick, self.newborn_timing, self.any_claim_timing, self.cfg))
 
