@@ -15,7 +15,7 @@ from cohortlens.functions.dates import index_start, month_index
 from cohortlens.functions.numeric import flag
 from cohortlens.functions.payer import NOT_ENROLLED, payer_bucket
 from cohortlens.operators.intervals import pick_best
-from cohortlens.operators.joins import interval_distance, match_codes
+from cohortlens.operators.joins import events_in_window, interval_distance, match_codes
 from cohortlens.operators.predicates import censor, code_set, window_flags
 from cohortlens.operators.runs import label_runs
 
@@ -115,11 +115,8 @@ def any_claim_timing(lines: DataFrame, spine: DataFrame, cfg: StudyConfig) -> Da
     is pushed into the scan.
     """
     horizon = cfg.any_claim_horizon_days
-    l = (lines.select("pers_id", "clm_id", "dos_from")
-              .filter(F.col("dos_from") >= F.lit(cfg.earliest_dob))
-              .join(spine.select("pers_id", "dob"), "pers_id", "inner")
-              .withColumn("d", F.datediff("dos_from", "dob"))
-              .filter(F.col("d").between(0, horizon)))
+    candidates = lines.select("pers_id", "clm_id", "dos_from").filter(F.col("dos_from") >= F.lit(cfg.earliest_dob))
+    l = events_in_window(spine.select("pers_id", "dob"), candidates, "pers_id", "dob", "dos_from", 0, horizon, "d")
     claims = l.groupBy("pers_id", "clm_id").agg(F.min("dos_from").alias("claim_dt"), F.min("d").alias("d"))
     windows = [w for w in cfg.claim_windows if w != 7]
     return claims.groupBy("pers_id").agg(
