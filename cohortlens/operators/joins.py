@@ -25,11 +25,15 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     remembered per semantically equal plan, so a list used by several joins
     is checked once.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    n = _CHECKED_ROWS.get(key)
+    try:
+        key = (df.sparkSession.conf.get("spark.app.id", ""), df.semanticHash())
+    except Exception:
+        key = None
+    n = _CHECKED_ROWS.get(key) if key else None
     if n is None:
         n = df.limit(max_rows + 1).count()
-        _CHECKED_ROWS[key] = n
+        if key:
+            _CHECKED_ROWS[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 
