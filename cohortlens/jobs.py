@@ -42,35 +42,43 @@ def benchmark_load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def benchmark_long(spark: SparkSession, path: str) -> DataFrame:
+    """Official births from the first report year in long form, in the study's payer buckets."""
     return _study(spark, path).benchmark_long
 
 
 def code_list_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the cleaned code list per list and baby count, to check a load."""
     return C.code_list_profile(_study(spark, path).code_list)
 
 
 # infant build ------------------------------------------------------------------
 def infant_spine(spark: SparkSession, path: str) -> DataFrame:
+    """The infant cohort: one row per person with a single birth date on or after the cohort start."""
     return _build(spark, path).infant_spine
 
 
 def infant_enrollment_segments(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort infants' monthly enrollment collapsed into continuous coverage segments per plan."""
     return _build(spark, path).infant_segments
 
 
 def infant_enrollment_pick(spark: SparkSession, path: str) -> DataFrame:
+    """Each infant's coverage segment nearest the birth date, with payer bucket, candidate count and ties."""
     return _build(spark, path).infant_pick
 
 
 def newborn_claim_timing(spark: SparkSession, path: str) -> DataFrame:
+    """Each infant's first newborn-coded claim on or after birth, overall and by diagnosis or procedure."""
     return _build(spark, path).newborn_timing
 
 
 def infant_any_claim_timing(spark: SparkSession, path: str) -> DataFrame:
+    """Each infant's first claim of any kind within 400 days of birth, and claim counts within 30/60/90/400 days."""
     return _build(spark, path).any_claim_timing
 
 
 def infant_records(spark: SparkSession, path: str) -> DataFrame:
+    """One record per infant: nearest coverage, payer, claim timing, window flags and censored time to first claim."""
     return _build(spark, path).infant_records
 
 
@@ -84,26 +92,32 @@ def enrollment_segments_all(spark: SparkSession, path: str) -> DataFrame:
 
 # delivery build -----------------------------------------------------------------
 def delivery_code_hits(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery diagnosis hits (with baby count) and procedure-line hits (with line dates) on trimmed codes."""
     return _build(spark, path).delivery_hits
 
 
 def delivery_claim_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Each delivery-coded claim spanned over all its lines: dates, admission, discharge, claim type, lines."""
     return _build(spark, path).claim_spans
 
 
 def delivery_claims_qualified(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits with claim spans and maternal age, for persons with a claim at ages 12-50 or no birth date."""
     return _build(spark, path).delivery_qualified
 
 
 def delivery_claim_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """Qualified delivery rows labelled with per-person episodes (spans merged with a one-day gap)."""
     return _build(spark, path).delivery_claim_episodes
 
 
 def delivery_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery episodes dated in the report years, with date source, baby count, counts, age and that year's payer."""
     return _build(spark, path).delivery_episodes
 
 
 def delivery_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Delivering mothers, babies and episodes by delivery year and payer, after collapsing to person-years."""
     return _study(spark, path).delivery_counts
 
 
@@ -117,48 +131,59 @@ DELIVERY_PY_COLUMNS = ["year", "pers_id", "baby_count", "baby_count_age_ok", "do
 
 
 def newborn_person_years(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn person-years from untrimmed code hits, with birth-date flags, the birth window and that year's payer."""
     return _build(spark, path).newborn_person_years.select(*NEWBORN_PY_COLUMNS)
 
 
 def delivery_person_years(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery person-years from untrimmed code hits, with birth-date flags, maternal-age test, babies and payer."""
     return _build(spark, path).delivery_person_years.select(*DELIVERY_PY_COLUMNS)
 
 
 def newborn_stages(spark: SparkSession, path: str) -> DataFrame:
+    """Newborns, claims and hits surviving each cumulative filter stage, by year and payer."""
     return _study(spark, path).newborn_stages
 
 
 def delivery_stages(spark: SparkSession, path: str) -> DataFrame:
+    """Mothers, babies, claims and hits surviving each cumulative filter stage, by year and payer."""
     return _study(spark, path).delivery_stages
 
 
 def newborn_dob_status(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn person-years split by birth-date status, overall and within the birth window."""
     return Y.newborn_dob_status(_study(spark, path).newborn_person_years)
 
 
 def delivery_dob_status(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery person-years split by birth-date status, overall and at eligible maternal age."""
     return Y.delivery_dob_status(_study(spark, path).delivery_person_years)
 
 
 def newborn_person_year_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct newborn-coded persons by year and payer, before any birth-date filter."""
     return Y.newborn_person_year_counts(_study(spark, path).newborn_person_years)
 
 
 def delivery_person_year_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct delivering persons and their babies by year and payer, before any filter."""
     return Y.delivery_person_year_counts(_study(spark, path).delivery_person_years)
 
 
 def newborns_by_enrollment_age(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn-coded persons per year whose yearly enrollment shows age under 1, by payer."""
     st = _study(spark, path)
     return Y.newborns_by_enrollment_age(st.newborn_hits_untrimmed, st.table("agg_yr_plan"), st.cfg)
 
 
 def deliveries_by_enrollment_age(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery-coded persons and babies per year whose yearly enrollment shows age over 12, by payer."""
     st = _study(spark, path)
     return Y.deliveries_by_enrollment_age(st.delivery_hits_untrimmed, st.table("agg_yr_plan"), st.cfg)
 
 
 def newborns_by_submitter(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn-coded infants per year by the payer implied by the claim submitter, enrollment age under 1."""
     st = _study(spark, path)
     return Y.newborns_by_submitter(st.newborn_hits_untrimmed, st.table("submitters"), st.table("agg_yr_plan"), st.cfg)
 
@@ -173,10 +198,12 @@ def _newborn_stage_table(st: Study) -> DataFrame:
 
 
 def delivery_stage_table(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery stage counts with Not Enrolled folded into Other and a Total per stage and year."""
     return _delivery_stage_table(_study(spark, path))
 
 
 def newborn_stage_table(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn stage counts with Not Enrolled folded into Other and a Total per stage and year."""
     return _newborn_stage_table(_study(spark, path))
 
 
@@ -190,19 +217,23 @@ def _newborn_effect(st: Study) -> DataFrame:
 
 
 def delivery_stage_effect(spark: SparkSession, path: str) -> DataFrame:
+    """What each delivery filter stage removes, and the share of the first stage that remains."""
     return _delivery_effect(_study(spark, path))
 
 
 def newborn_stage_effect(spark: SparkSession, path: str) -> DataFrame:
+    """What each newborn filter stage removes, and the share of the first stage that remains."""
     return _newborn_effect(_study(spark, path))
 
 
 def claim_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Claims, hits and persons per stage and year for both person-year builds, with claims per person."""
     st = _study(spark, path).prepare_person_years()
     return B.claim_counts(_delivery_effect(st), _newborn_effect(st))
 
 
 def enrollment_qc(spark: SparkSession, path: str) -> DataFrame:
+    """Persons and claims without a yearly plan per build, stage and year, with the unenrolled share."""
     st = _study(spark, path).prepare_person_years()
     return B.enrollment_qc(st.delivery_stages, st.newborn_stages)
 
@@ -212,24 +243,29 @@ def _dob_qc(st: Study) -> DataFrame:
 
 
 def dob_qc(spark: SparkSession, path: str) -> DataFrame:
+    """Birth-date status of both person-year builds by year and payer, with shares of the year."""
     return _dob_qc(_study(spark, path).prepare_person_years())
 
 
 def dob_qc_overall(spark: SparkSession, path: str) -> DataFrame:
+    """Birth-date status of both person-year builds by year across payers, with shares of the year."""
     return B.dob_qc_overall(_dob_qc(_study(spark, path).prepare_person_years()))
 
 
 def delivery_headline_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Mothers and babies at the headline stage against official births."""
     st = _study(spark, path)
     return B.delivery_headline_comparison(_delivery_stage_table(st), st.benchmark_long, st.cfg)
 
 
 def newborn_headline_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Newborns at the headline stage against official births."""
     st = _study(spark, path)
     return B.newborn_headline_comparison(_newborn_stage_table(st), st.benchmark_long, st.cfg)
 
 
 def overall_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Total rows of the delivery and newborn headline comparisons side by side per year."""
     st = _study(spark, path)
     d = B.delivery_headline_comparison(_delivery_stage_table(st), st.benchmark_long, st.cfg)
     n = B.newborn_headline_comparison(_newborn_stage_table(st), st.benchmark_long, st.cfg)
@@ -237,11 +273,13 @@ def overall_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stages_vs_benchmark(spark: SparkSession, path: str) -> DataFrame:
+    """Babies and newborns at every stage against official births."""
     st = _study(spark, path).prepare_person_years()
     return B.stages_vs_benchmark(_delivery_stage_table(st), _newborn_stage_table(st), st.benchmark_long)
 
 
 def enrollment_age_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Persons counted through enrollment age (mothers over 12, newborns under 1) against official births."""
     st = _study(spark, path)
     d = Y.deliveries_by_enrollment_age(st.delivery_hits_untrimmed, st.table("agg_yr_plan"), st.cfg)
     n = Y.newborns_by_enrollment_age(st.newborn_hits_untrimmed, st.table("agg_yr_plan"), st.cfg)
@@ -250,81 +288,97 @@ def enrollment_age_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 # infant reports -------------------------------------------------------------------
 def cohort_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per birth year plus pooled complete years: cohort size and share enrolled within 12 months."""
     st = _study(spark, path)
     return IR.cohort_summary(st.infant_records, st.cfg)
 
 
 def claim_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per birth year plus pooled row: enrolled infants with a 30-day newborn claim and any 30-day claim."""
     st = _study(spark, path)
     return IR.claim_summary(st.infant_records, st.cfg)
 
 
 def infant_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Enrolled infants and those with a 30-day newborn claim by year and payer, with Total."""
     st = _study(spark, path)
     return IR.infant_counts(st.infant_records, st.cfg)
 
 
 def infant_windows(spark: SparkSession, path: str) -> DataFrame:
+    """Enrolled infants with any claim within 30, 60 and 90 days by year and payer, with Total."""
     st = _study(spark, path)
     return IR.infant_windows(st.infant_records, st.cfg)
 
 
 def any_claim_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Pooled complete years: share of enrolled infants with any claim by 30, 60, 90 days per payer."""
     st = _study(spark, path)
     return IR.any_claim_curve(IR.infant_windows(st.infant_records, st.cfg), st.cfg)
 
 
 def time_to_first_claim(spark: SparkSession, path: str) -> DataFrame:
+    """Kaplan-Meier curve of days to first claim per payer and pooled Total."""
     st = _study(spark, path)
     return IR.time_to_first_claim(st.infant_records, st.cfg)
 
 
 def survival_series(spark: SparkSession, path: str) -> DataFrame:
+    """Plot-ready time-to-first-claim curve: origin added, Other hidden, cut at day 365."""
     st = _study(spark, path)
     return IR.survival_series(IR.time_to_first_claim(st.infant_records, st.cfg), st.cfg)
 
 
 def infant_waterfall(spark: SparkSession, path: str) -> DataFrame:
+    """Per birth year: cohort, ever enrolled, enrolled in 12 months, enrolled with a newborn claim."""
     st = _study(spark, path)
     return IR.infant_waterfall(st.infant_records, st.cfg)
 
 
 def enrollment_sweep(spark: SparkSession, path: str) -> DataFrame:
+    """Enrolled infants at each 1-12 month window by year and payer, with Total and shares."""
     st = _study(spark, path)
     return IR.enrollment_sweep(st.infant_records, st.cfg)
 
 
 def enrollment_sweep_wide(spark: SparkSession, path: str) -> DataFrame:
+    """Enrolled infants at 1, 3, 6 and 12 months as columns, plus pooled complete years."""
     st = _study(spark, path)
     return IR.enrollment_sweep_wide(IR.enrollment_sweep(st.infant_records, st.cfg), st.cfg)
 
 
 def enrollment_sensitivity(spark: SparkSession, path: str) -> DataFrame:
+    """Per months 1-12 and birth year: enrolled share as a one-decimal percentage."""
     st = _study(spark, path)
     return IR.enrollment_sensitivity(st.infant_records, st.cfg)
 
 
 def enrollment_delay(spark: SparkSession, path: str) -> DataFrame:
+    """Complete years: days from birth to nearest coverage in 30-day bins by payer."""
     st = _study(spark, path)
     return IR.enrollment_delay(st.infant_records, st.cfg)
 
 
 def claim_sweep(spark: SparkSession, path: str) -> DataFrame:
+    """Every mix of 1-12 enrollment months and 7/30/60/90-day windows: enrolled infants with a newborn claim."""
     st = _study(spark, path)
     return IR.claim_sweep(st.infant_records, st.cfg)
 
 
 def claim_cdf(spark: SparkSession, path: str) -> DataFrame:
+    """Complete years: running share of enrolled infants with a newborn claim by day, up to day 120."""
     st = _study(spark, path)
     return IR.claim_cdf(st.infant_records, st.cfg)
 
 
 def newborn_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Infants enrolled within 365 days and their newborn claims within each window, by year and payer."""
     st = _study(spark, path)
     return IR.newborn_window_counts(st.infant_records, st.cfg)
 
 
 def benchmark_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Babies from deliveries and newborn-coded infants against official births per year and payer."""
     st = _study(spark, path).prepare(["code_list"], ["infant_records"], ["delivery_episodes"])
     return B.benchmark_comparison(DR.delivery_report(st.delivery_counts), IR.infant_counts(st.infant_records, st.cfg),
                                   st.benchmark_long)
@@ -332,62 +386,75 @@ def benchmark_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 # delivery reports ---------------------------------------------------------------------
 def delivery_attrition(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct persons surviving each delivery build step, the drop per step and the share kept."""
     st = _build(spark, path)
     return DR.delivery_attrition([st.delivery_hits, st.delivery_staged, st.delivery_qualified,
                                   st.episodes_all_years, st.delivery_episodes])
 
 
 def date_source_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Per delivery year: episodes dated by a procedure line versus by diagnosis only."""
     return DR.date_source_mix(_study(spark, path).delivery_episodes)
 
 
 def delivery_report(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery counts with Not Enrolled folded into Other and a Total per year."""
     return DR.delivery_report(_study(spark, path).delivery_counts)
 
 
 def episode_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Episodes and babies per year and payer without collapsing to person-years, with Total."""
     st = _study(spark, path)
     return DR.episode_counts(st.delivery_episodes, st.cfg)
 
 
 def duration_histogram(spark: SparkSession, path: str) -> DataFrame:
+    """Length of stay, procedure span and episode length, capped at 21 days, with shares."""
     st = _study(spark, path)
     return DR.duration_histogram(st.delivery_episodes, st.cfg)
 
 
 def duration_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per duration measure: episodes with a value and shares at 0, up to 3, and 7+ days."""
     st = _study(spark, path)
     return DR.duration_summary(DR.duration_histogram(st.delivery_episodes, st.cfg))
 
 
 def cpt_position(spark: SparkSession, path: str) -> DataFrame:
+    """Where the first procedure date falls relative to the inpatient stay, with shares."""
     return DR.cpt_position(_study(spark, path).delivery_episodes)
 
 
 def episodes_per_person(spark: SparkSession, path: str) -> DataFrame:
+    """Persons by number of delivery episodes, exact and top-coded at six, with shares."""
     return DR.episodes_per_person(_study(spark, path).delivery_episodes)
 
 
 def episodes_per_person_year(spark: SparkSession, path: str) -> DataFrame:
+    """Person-years by number of delivery episodes, with shares."""
     return DR.episodes_per_person_year(_study(spark, path).delivery_episodes)
 
 
 def delivery_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """Histogram of days between a person's consecutive delivery dates, capped at 1,825."""
     st = _study(spark, path)
     return DR.delivery_gaps(st.delivery_episodes, st.cfg)
 
 
 def delivery_gaps_cpt(spark: SparkSession, path: str) -> DataFrame:
+    """Histogram of days between consecutive procedure-dated deliveries, capped at 1,825."""
     st = _study(spark, path)
     return DR.delivery_gaps(st.delivery_episodes, st.cfg, cpt_only=True)
 
 
 def gap_bands(spark: SparkSession, path: str) -> DataFrame:
+    """Gaps between deliveries in five bands ending at the shortest plausible gap, with shares."""
     st = _study(spark, path)
     return DR.gap_bands(DR.delivery_gaps(st.delivery_episodes, st.cfg), st.cfg)
 
 
 def gap_comparison(spark: SparkSession, path: str) -> DataFrame:
+    """Gap distributions of all and procedure-dated episodes, as shares per 7-day bin up to 365 days."""
     st = _study(spark, path)
     return DR.gap_comparison(DR.delivery_gaps(st.delivery_episodes, st.cfg),
                              DR.delivery_gaps(st.delivery_episodes, st.cfg, cpt_only=True), st.cfg)
@@ -395,45 +462,55 @@ def gap_comparison(spark: SparkSession, path: str) -> DataFrame:
 
 # quality profiles ---------------------------------------------------------------------
 def dob_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Raw birth rows dated from the cohort start and how many carry the multiple-date flag."""
     st = _study(spark, path)
     return Q.dob_profile(st.table("dob"), st.cfg)
 
 
 def spine_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort size by birth year."""
     return Q.spine_profile(_study(spark, path).infant_spine)
 
 
 def segment_age_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort infants' coverage segments by the youngest age recorded in each."""
     return Q.segment_age_profile(_study(spark, path).infant_segments)
 
 
 def pick_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Segment picks by number of segments tied at the smallest distance and by payer."""
     return Q.pick_profile(_study(spark, path).infant_pick)
 
 
 def hit_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Cohort infants' newborn hits per code type: rows, persons and rows before birth."""
     return Q.hit_profile(_study(spark, path).newborn_hits)
 
 
 def hit_code_frequency(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn codes ranked by how often they hit cohort infants' claims."""
     return Q.hit_code_frequency(_study(spark, path).newborn_hits)
 
 
 def dob_consistency(spark: SparkSession, path: str) -> DataFrame:
+    """Multiple-birth-date flag against the number of stored birth dates, per raw row."""
     return Q.dob_consistency(_study(spark, path).table("dob"))
 
 
 def newborn_flag_crosstab(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn hits and persons per combination of birth-date flags and the birth-window flag."""
     st = _study(spark, path)
     return Q.flag_crosstab(st.newborn_flagged.withColumnRenamed("in_dob_window", "in_window"),
                            ["has_dob", "has_mult_dob", "in_window"])
 
 
 def delivery_flag_crosstab(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits and persons per combination of birth-date flags and the age flag."""
     return Q.flag_crosstab(_study(spark, path).delivery_flagged, ["has_dob", "has_mult_dob", "age_ok"])
 
 
 def hit_offset_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Newborn hits by days from birth, from 30 before to 60 after."""
     st = _study(spark, path)
     lo, hi = st.cfg.hit_offset_range
     return Q.value_profile(st.newborn_flagged, "days_from_dob", lo=lo, hi=hi).select(
@@ -441,14 +518,17 @@ def hit_offset_profile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delivery_age_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits by maternal age in completed years."""
     return Q.value_profile(_study(spark, path).delivery_flagged, "age_at_dos").select(F.col("age_at_dos").cast("int"), "n_rows")
 
 
 def baby_count_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery hits by the baby count they carry."""
     return Q.value_profile(_study(spark, path).delivery_flagged, "baby_count").select(F.col("baby_count").cast("int"), "n_rows")
 
 
 def distinct_claimants_approx(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct persons per claim year with lines, delivery and newborn diagnoses."""
     st = _study(spark, path)
     return Q.distinct_claimants_approx(st.table("medical_adj"), st.table("med_dx"), st.code_list)
 
