@@ -34,7 +34,7 @@ from cohortlens.sources.tables import read_table
 # Stages shared by many reports: writing these once keeps report plans small
 # without paying a write for every step of the builds.
 HUB_STAGES = frozenset({
-    "infant_records", "delivery_claims_qual", "delivery_episodes",
+    "infant_records", "delivery_code_hits", "delivery_claims_qual", "delivery_episodes",
     "newborn_records_ins", "delivery_records_ins",
 })
 
