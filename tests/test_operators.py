@@ -165,3 +165,37 @@ def test_step_change_share_and_count_of_counts(spark):
     assert sh == pytest.approx([8 / 26, 8 / 26, 10 / 26])
     cc = count_of_counts(spark.createDataFrame([(1,), (1,), (2,)], "p int"), ["p"])
     assert sorted((r["n"], r["n_groups"]) for r in cc.collect()) == [(1, 1), (2, 1)]
+
+
+def test_reshape_and_ordering(spark):
+    from cohortlens.operators.reshape import sort_by_levels, stack, to_long, to_wide, top_k, union_all
+
+    wide = spark.createDataFrame([(2020, 5, None)], "year int, cpt long, diagnosis long")
+    long = to_long(wide, ["year"], ["cpt", "diagnosis"], "src", "n")
+    assert sorted((r["src"], r["n"]) for r in long.collect()) == [("cpt", 5), ("diagnosis", None)]
+    back = to_wide(long.filter(F.col("n").isNotNull()), ["year"], "src", ["cpt", "diagnosis"], "n", fill=0, name="n_{}")
+    assert back.first().asDict() == {"year": 2020, "n_cpt": 5, "n_diagnosis": 0}
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([(2,)], "k int")
+    assert sorted((r["k"], r["v"]) for r in union_all(a, b).collect()) == [(1, "x"), (2, None)]
+    st = stack({"first": a, "second": a}, "part")
+    assert sorted(r["part"] for r in st.collect()) == ["first", "second"]
+    ins = spark.createDataFrame([("Total",), ("Other",), ("Medicaid",), ("Commercial",), ("Unknown",)], "ins string")
+    ordered = [r["ins"] for r in sort_by_levels(ins, "ins", ["Medicaid", "Commercial", "Other", "Total"]).collect()]
+    assert ordered == ["Medicaid", "Commercial", "Other", "Total", "Unknown"]
+    assert [r["ins"] for r in top_k(ins, [F.col("ins")], 2).collect()] == ["Commercial", "Medicaid"]
+
+
+def test_grid_and_semi_joins(spark):
+    from cohortlens.operators.joins import cross_grid, events_in_window, semi_join
+
+    df = spark.createDataFrame([(1, 3), (2, 10)], "p int, need int")
+    grid = spark.createDataFrame([(m,) for m in (1, 5)], "m int")
+    got = sorted((r["p"], r["m"]) for r in cross_grid(df, grid, F.col("need") <= F.col("m") * 3).collect())
+    assert got == [(1, 1), (1, 5), (2, 5)]
+    keys = spark.createDataFrame([(1,), (1,)], "p int")
+    assert semi_join(df, keys, ["p"]).count() == 1
+    spine = spark.createDataFrame([(1, D("2020-01-10"))], "p int, dob date")
+    ev = spark.createDataFrame([(1, D("2020-01-09")), (1, D("2020-01-10")), (1, D("2020-02-14"))], "p int, d date")
+    win = events_in_window(spine, ev, "p", "dob", "d", 0, 30, "off")
+    assert sorted(r["off"] for r in win.collect()) == [0]
