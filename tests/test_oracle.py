@@ -49,10 +49,17 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+SQL_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+             "BOOLEAN": "boolean"}
+
+
 def _check(spark, folder, name):
-    got = getattr(jobs, name)(spark, folder).toPandas()
-    want = _duck(folder).execute(ORACLES[name]).df()
+    df = getattr(jobs, name)(spark, folder)
+    got = df.toPandas()
+    rel = _duck(folder).sql(ORACLES[name])
+    want = rel.df()
     assert list(got.columns) == list(want.columns)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [SQL_TYPES.get(str(t), str(t)) for t in rel.types]
     assert _rows(got) == _rows(want)
 
 
