@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import StudyConfig
 from cohortlens.functions.numeric import band, band_rank, ratio
-from cohortlens.operators.aggregates import add_total, fold_category
+from cohortlens.operators.aggregates import add_total, count_of_counts, fold_category
 from cohortlens.operators.windows import event_gaps, share
 
 ATTRITION_STEPS = [
@@ -111,9 +111,8 @@ def episodes_per_person(episodes: DataFrame) -> DataFrame:
 
 def episodes_per_person_year(episodes: DataFrame) -> DataFrame:
     """Person-years by number of episode rows, with shares."""
-    per = episodes.groupBy("pers_id", "delivery_year").agg(F.count(F.lit(1)).cast("long").alias("n_ep"))
-    counts = per.groupBy("n_ep").agg(F.count(F.lit(1)).cast("long").alias("n_person_years"))
-    return share(counts, "n_person_years")
+    counts = count_of_counts(episodes, ["pers_id", "delivery_year"], size_col="n_ep", count_col="n_person_years")
+    return share(counts.select(F.col("n_ep").cast("long"), F.col("n_person_years").cast("long")), "n_person_years")
 
 
 def delivery_gaps(episodes: DataFrame, cfg: StudyConfig, cpt_only: bool = False) -> DataFrame:

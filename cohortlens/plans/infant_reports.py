@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from cohortlens.config import StudyConfig
 from cohortlens.functions.numeric import percent, ratio
 from cohortlens.functions.payer import NOT_ENROLLED
-from cohortlens.operators.aggregates import add_pooled, add_total, fold_category, threshold_sweep
+from cohortlens.operators.aggregates import add_pooled, add_total, fold_category, histogram, threshold_sweep
 from cohortlens.operators.joins import checked_broadcast
 from cohortlens.operators.windows import survival_from_counts
+from cohortlens.sources.lookups import parameter_grid
 
 
 def _report_years(rec: DataFrame, cfg: StudyConfig, last: int | None = None) -> DataFrame:
@@ -173,8 +174,8 @@ def enrollment_delay(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
     r = (_report_years(rec, cfg, cfg.last_complete_year).filter(F.col("days_to_enroll").isNotNull())
          .withColumn("_d", F.least(F.col("days_to_enroll"), F.lit(cfg.delay_cap_days)))
          .filter(F.col("_d") <= cfg.enroll_window_days))
-    bin_ = (F.floor(F.col("_d") / cfg.delay_bin_days) * cfg.delay_bin_days).cast("int")
-    return r.groupBy("ins", bin_.alias("bin")).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    out = histogram(r, "_d", by=["ins"], width=cfg.delay_bin_days, out="bin")
+    return out.select("ins", "bin", F.col("n").cast("long"))
 
 
 def claim_sweep(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -182,9 +183,7 @@ def claim_sweep(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
     r = (_report_years(rec, cfg).filter(F.col("ins") != NOT_ENROLLED)
          .withColumn("_need", _months_needed(cfg)))
     pre = r.groupBy("birth_year", "ins", "_need", "days_to_first_nb_claim").agg(F.count(F.lit(1)).alias("_n"))
-    spark = rec.sparkSession
-    grid = (spark.range(1, cfg.enroll_months + 1).select(F.col("id").cast("int").alias("months"))
-                 .crossJoin(spark.createDataFrame([(w,) for w in cfg.claim_windows], "claim_window int")))
+    grid = parameter_grid(rec.sparkSession, months=range(1, cfg.enroll_months + 1), claim_window=cfg.claim_windows)
     crossed = pre.crossJoin(checked_broadcast(grid))
     enrolled = F.coalesce(F.col("_need") <= F.col("months"), F.lit(False))
     claimed = enrolled & F.coalesce(F.col("days_to_first_nb_claim") <= F.col("claim_window"), F.lit(False))
