@@ -9,14 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC dates, adaptive execution with skew-join
-# splitting and partition coalescing, runtime bloom filters (claim lines are
-# pruned to cohort members before they are shuffled), streaming state kept in
-# RocksDB (the whole-stream de-duplication state grows with the data, so it
-# must not live on the JVM heap), and no web UI.
+# splitting and partition coalescing to the advisory size (many small report
+# stages would otherwise run as many tiny tasks), runtime bloom filters (claim
+# lines are pruned to cohort members before they are shuffled), streaming
+# state kept in RocksDB (the whole-stream de-duplication state grows with the
+# data, so it must not live on the JVM heap), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
