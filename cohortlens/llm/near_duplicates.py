@@ -195,7 +195,8 @@ def find_links(docs: DataFrame, classes: DataFrame, s: Settings, key: str, text:
     cells = candidate_cells(classes, s)
     visits = stored(cells.groupBy("rep").agg(F.collect_list(F.struct("cell", "band", "half")).alias("cells"))
                     .join(classes.select("rep", "copies", "f1"), "rep"), "visits")
-    reps = visits.join(docs.select(F.col(key).alias("rep"), F.col(text).alias("text")).where(F.col("rep").isNotNull()), "rep") \
+    # The candidates grow with the corpus, so they are never broadcast.
+    reps = visits.hint("merge").join(docs.select(F.col(key).alias("rep"), F.col(text).alias("text")).where(F.col("rep").isNotNull()), "rep") \
         .select("rep", "copies", "f1", "cells", "text")
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
