@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.tables import stored
+
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -32,7 +34,7 @@ def token_lengths(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "n_tokens long")
 
 
-def length_histogram(lengths: DataFrame, step: int = 1024) -> DataFrame:
+def length_histogram(lengths: DataFrame, step: int = 128) -> DataFrame:
     """Documents per exact length, with sums that answer questions on any context limit.
 
     For each ``n_tokens`` L that occurs: ``n_docs`` of that length,
@@ -45,7 +47,7 @@ def length_histogram(lengths: DataFrame, step: int = 1024) -> DataFrame:
     Suffix sums run within ranges of ``step`` lengths and over the totals of the
     ranges, so no task sorts the whole histogram.
     """
-    exact = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")) \
+    exact = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")), "lengths") \
         .withColumn("_range", F.floor(F.col("n_tokens") / step))
     ranges = exact.groupBy("_range").agg(F.sum("n_docs").alias("_docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("_tokens"))
     after = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
