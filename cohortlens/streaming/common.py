@@ -27,21 +27,28 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
 def append_to_store(batch: DataFrame, store: str, epoch: int, n_buckets: int) -> None:
     """Write one micro-batch into the bucketed store under its own batch folder.
 
-    A replayed batch overwrites its own folder, so the store holds every row once.
+    A replayed batch overwrites its own folder, so the store holds every row
+    once.  Each bucket of a batch is one file.
     """
-    (batch.withColumn("bucket", person_bucket(n_buckets))
+    (batch.withColumn("bucket", person_bucket(n_buckets)).repartition("bucket")
           .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch}"))
 
 
-def store_rows_in_buckets(spark: SparkSession, store: str, buckets: DataFrame) -> DataFrame:
-    """All stored rows of the given buckets (a semi join; partition columns prune the scan)."""
-    rows = spark.read.option("basePath", store).parquet(f"{store}/epoch=*")
-    return rows.join(F.broadcast(buckets), "bucket", "left_semi").drop("epoch")
+def touched_buckets(batch: DataFrame, n_buckets: int) -> list[int]:
+    """The buckets that a batch has rows in, ``n_buckets`` at most."""
+    return [r.bucket for r in batch.select(person_bucket(n_buckets).alias("bucket")).distinct().collect()]
+
+
+def store_rows_in_buckets(spark: SparkSession, store: str, buckets: list[int], schema: T.StructType) -> DataFrame:
+    """All stored rows of the given buckets; only their folders are read."""
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("bucket", T.IntegerType())])
+    rows = spark.read.schema(full).option("basePath", store).parquet(f"{store}/epoch=*")
+    return rows.filter(F.col("bucket").isin(buckets)).drop("epoch")
 
 
 def replace_buckets(result: DataFrame, target: str) -> None:
     """Replace only the bucket partitions present in ``result`` (dynamic partition overwrite)."""
-    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (result.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(target))
 
 

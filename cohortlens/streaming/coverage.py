@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from cohortlens.plans.infants import enrollment_segments
 from cohortlens.schemas import AGG_YRMON_PLAN
 from cohortlens.streaming.common import (DEFAULT_BUCKETS, append_to_store, person_bucket, read_stream,
-                                         replace_buckets, run_available, store_rows_in_buckets)
+                                         replace_buckets, run_available, store_rows_in_buckets, touched_buckets)
 from cohortlens.streaming.newborn_timing import read_result
 
 SEGMENT_SCHEMA = T.StructType([
@@ -34,11 +34,12 @@ def run_coverage_segments(spark: SparkSession, months_source: str, target: str,
     months = read_stream(spark, months_source, AGG_YRMON_PLAN, max_files)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        append_to_store(batch, store, epoch, n_buckets)
-        touched = spark.read.parquet(f"{store}/epoch={epoch}").select("bucket").distinct()
-        rows = store_rows_in_buckets(spark, store, touched).drop("bucket")
-        segs = enrollment_segments(rows).withColumn("bucket", person_bucket(n_buckets))
-        replace_buckets(segs, target)
+        touched = touched_buckets(batch, n_buckets)
+        if touched:
+            append_to_store(batch, store, epoch, n_buckets)
+            rows = store_rows_in_buckets(spark, store, touched, batch.schema).drop("bucket")
+            segs = enrollment_segments(rows).withColumn("bucket", person_bucket(n_buckets))
+            replace_buckets(segs, target)
 
     run_available(months.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
     return read_result(spark, target, SEGMENT_SCHEMA)

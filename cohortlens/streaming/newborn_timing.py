@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +12,7 @@ from cohortlens.operators.predicates import code_set
 from cohortlens.plans.infants import newborn_timing
 from cohortlens.schemas import MED_DX, MEDICAL_ADJ
 from cohortlens.streaming.common import (DEFAULT_BUCKETS, append_to_store, person_bucket, read_stream,
-                                         replace_buckets, run_available, store_rows_in_buckets)
+                                         replace_buckets, run_available, store_rows_in_buckets, touched_buckets)
 
 TIMING_SCHEMA = T.StructType([
     T.StructField("pers_id", T.LongType()),
@@ -37,8 +38,7 @@ def newborn_hit_stream(dx: DataFrame, lines: DataFrame, codes: DataFrame, spine:
     return dx_hits.unionByName(cpt_hits).withColumn("days_from_dob", F.datediff("dos", "dob"))
 
 
-def _timing_of_buckets(spark: SparkSession, store: str, buckets: DataFrame, n_buckets: int) -> DataFrame:
-    hits = store_rows_in_buckets(spark, store, buckets)
+def _timing_of_buckets(hits: DataFrame, n_buckets: int) -> DataFrame:
     dx = hits.filter(F.col("code_type") == "ICD-10-CM").drop("bucket").distinct()
     cpt = hits.filter(F.col("code_type") == "CPT").drop("bucket")
     timing = newborn_timing(dx.unionByName(cpt))
@@ -60,9 +60,12 @@ def run_newborn_timing(spark: SparkSession, dx_source: str, lines_source: str, c
     hits = newborn_hit_stream(dx, lines, codes, spine)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        append_to_store(batch, store, epoch, n_buckets)
-        touched = spark.read.parquet(f"{store}/epoch={epoch}").select("bucket").distinct()
-        replace_buckets(_timing_of_buckets(spark, store, touched, n_buckets), target)
+        batch = batch.persist()
+        touched = touched_buckets(batch, n_buckets)
+        if touched:  # a batch may hold no newborn claim at all
+            append_to_store(batch, store, epoch, n_buckets)
+            replace_buckets(_timing_of_buckets(store_rows_in_buckets(spark, store, touched, batch.schema), n_buckets), target)
+        batch.unpersist()
 
     run_available(hits.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
     return read_result(spark, target, TIMING_SCHEMA)
@@ -71,9 +74,8 @@ def run_newborn_timing(spark: SparkSession, dx_source: str, lines_source: str, c
 def read_result(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The current result table without its bucket column (empty if nothing arrived yet)."""
     try:
-        df = spark.read.parquet(target)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        return spark.read.schema(schema).parquet(target).select(schema.names)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
