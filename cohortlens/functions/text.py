@@ -9,28 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Letters with no single-letter decomposition and their usual ASCII spellings.
+LATIN_LIGATURES = {
+    "ß": "ss", "ẞ": "SS", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ø": "O", "ø": "o",
+    "Đ": "D", "đ": "d", "Ł": "L", "ł": "l", "Þ": "TH", "þ": "th", "Ð": "D", "ð": "d",
+}
+
+
 def _latin_folds() -> tuple[str, str]:
     """Single-letter ASCII forms of accented Latin letters, derived by rule.
 
-    Every letter in Latin-1 Supplement and Latin Extended-A/B whose canonical
-    decomposition is one ASCII letter plus combining marks maps to that letter.
+    Every letter in Latin-1 Supplement, Latin Extended-A/B and Latin Extended
+    Additional whose decomposition is one ASCII letter or ligature plus
+    combining marks maps to that letter or ligature.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
-        if len(base) == 1 and base.isascii() and base.isalpha():
+        if base != ch and (base in LATIN_LIGATURES or len(base) == 1 and base.isascii() and base.isalpha()):
             src.append(ch)
             dst.append(base)
     return "".join(src), "".join(dst)
 
 
-# Letters with no single-letter decomposition and their usual ASCII spellings.
-LATIN_LIGATURES = {
-    "ß": "ss", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ø": "O", "ø": "o",
-    "Đ": "D", "đ": "d", "Ł": "L", "ł": "l", "Þ": "TH", "þ": "th", "Ð": "D", "ð": "d",
-}
-
 # Typographic quotes and dashes and their ASCII forms.
 PUNCTUATION_FOLDS = {
     "‘": "'", "’": "'", "‚": "'", "‛": "'", "′": "'",
@@ -62,10 +64,10 @@ def clean_text(s: str | Column) -> Column:
     are left unchanged.  Cleaning twice gives the same text as cleaning once.
     """
     col = F.col(s) if isinstance(s, str) else s
-    col = F.regexp_replace(col, r"(?<=[A-Za-z])\p{Mn}+", "")
     col = F.translate(col, _FOLD_FROM, _FOLD_TO)
     for src, dst in LATIN_LIGATURES.items():
         col = F.regexp_replace(col, src, dst)
+    col = F.regexp_replace(col, r"(?<=[A-Za-z])\p{Mn}+", "")
     col = F.regexp_replace(col, r"(?U)\s+", " ")
     return F.trim(col)
 
@@ -86,16 +88,14 @@ def snake_case(name: str) -> str:
 
 def clean_names(df: DataFrame) -> DataFrame:
     """Rename columns to unique snake_case names; repeats get ``_2``, ``_3`` ..."""
-    seen: dict[str, int] = {}
-    names = []
+    names: list[str] = []
     for col in df.columns:
-        base = snake_case(col)
-        if base in seen:
-            seen[base] += 1
-            base = f"{base}_{seen[base]}"
-        else:
-            seen[base] = 1
-        names.append(base)
+        base = name = snake_case(col)
+        n = 1
+        while name in names:
+            n += 1
+            name = f"{base}_{n}"
+        names.append(name)
     return df.toDF(*names)
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Plain decimal notation; type suffixes such as ``2d`` are text.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 class LossyCast(ValueError):
     """Casting text to integer turned a non-NULL value into NULL."""
 
@@ -19,7 +23,7 @@ def strict_int(df: DataFrame, column: str) -> DataFrame:
     the column; the result is the lazily cast frame.
     """
     raw = F.col(column)
-    as_num = F.expr(f"try_cast(`{column}` AS DOUBLE)")
+    as_num = F.when(F.trim(raw).rlike(NUMBER), F.expr(f"try_cast(`{column}` AS DOUBLE)"))
     bad = df.select(F.count_if(raw.isNotNull() & as_num.isNull()).alias("bad")).first()["bad"]
     if bad:
         raise LossyCast(f"{column}: {bad} non-NULL values are not numbers")
@@ -37,6 +41,14 @@ def window_flags(df: DataFrame, days: str, prefix: str, windows: Sequence[int],
     return df.withColumns({f"{prefix}{w}{suffix}": F.when(F.col(days) <= w, 1).otherwise(0) for w in windows})
 
 
+def passing_groups(df: DataFrame, key: Sequence[str], passes: Column, unknown: Column | None = None) -> DataFrame:
+    """Keys of the groups in which any row passes or is ``unknown``."""
+    keep = F.coalesce(passes, F.lit(False))
+    if unknown is not None:
+        keep = keep | F.coalesce(unknown, F.lit(False))
+    return df.groupBy(*key).agg(F.max(keep.cast("int")).alias("_keep")).filter(F.col("_keep") == 1).select(*key)
+
+
 def qualify_groups(df: DataFrame, key: Sequence[str], passes: Column, unknown: Column | None = None) -> DataFrame:
     """Keep all rows of a group if any row passes, or (with ``unknown``) the group has nothing to test.
 
@@ -44,11 +56,7 @@ def qualify_groups(df: DataFrame, key: Sequence[str], passes: Column, unknown: C
     map-side-combinable aggregate rather than a window over a group's rows.
     """
     key = list(key)
-    keep = F.coalesce(passes, F.lit(False))
-    if unknown is not None:
-        keep = keep | F.coalesce(unknown, F.lit(False))
-    flags = df.groupBy(*key).agg(F.max(keep.cast("int")).alias("_keep")).filter(F.col("_keep") == 1).select(*key)
-    return df.join(flags, key, "left_semi")
+    return df.join(passing_groups(df, key, passes, unknown), key, "left_semi")
 
 
 def censor(df: DataFrame, origin: str, days: str, cutoff, cap: int,

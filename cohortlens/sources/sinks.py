@@ -20,7 +20,8 @@ def replace_table(df: DataFrame, path: str, distribute_by: list[str] | None = No
     """
     spark = df.sparkSession
     out = df.repartition(*distribute_by) if distribute_by else df
-    writer = out.write.mode("overwrite")
+    # Static: partitions that the new table lacks go too, whatever the session's setting.
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
