@@ -8,6 +8,8 @@ is collected to the driver).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from cohortlens.plans import infant_reports as IR
 from cohortlens.plans import person_years as Y
 from cohortlens.plans import quality as Q
 from cohortlens.plans.study import HUB_STAGES, Study
+from cohortlens.sources.sinks import replace_table
+
+
+log = logging.getLogger(__name__)
 
 
 def _build(spark: SparkSession, path: str) -> Study:
@@ -32,8 +38,11 @@ def _study(spark: SparkSession, path: str) -> Study:
 
 # code lists and benchmark ------------------------------------------------------
 def code_list_build(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned, typed code list, written as a table and read back."""
-    return _build(spark, path).code_list
+    """The cleaned, typed code list, written as a table and read back; its rows per list and baby count go to the log."""
+    codes = _build(spark, path).code_list
+    for row in C.code_list_profile(codes).collect():
+        log.info("code list %s, baby count %s: %d rows", row["tab"], row["baby_count"], row["n_rows"])
+    return codes
 
 
 def benchmark_load(spark: SparkSession, path: str) -> DataFrame:
@@ -290,7 +299,7 @@ def enrollment_age_comparison(spark: SparkSession, path: str) -> DataFrame:
 def cohort_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per birth year plus pooled complete years: cohort size and share enrolled within 12 months."""
     st = _study(spark, path)
-    return IR.cohort_summary(st.infant_records, st.cfg)
+    return IR.cohort_summary(st.infant_enrollment, st.cfg)
 
 
 def claim_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -338,25 +347,25 @@ def infant_waterfall(spark: SparkSession, path: str) -> DataFrame:
 def enrollment_sweep(spark: SparkSession, path: str) -> DataFrame:
     """Enrolled infants at each 1-12 month window by year and payer, with Total and shares."""
     st = _study(spark, path)
-    return IR.enrollment_sweep(st.infant_records, st.cfg)
+    return IR.enrollment_sweep(st.infant_enrollment, st.cfg)
 
 
 def enrollment_sweep_wide(spark: SparkSession, path: str) -> DataFrame:
     """Enrolled infants at 1, 3, 6 and 12 months as columns, plus pooled complete years."""
     st = _study(spark, path)
-    return IR.enrollment_sweep_wide(IR.enrollment_sweep(st.infant_records, st.cfg), st.cfg)
+    return IR.enrollment_sweep_wide(IR.enrollment_sweep(st.infant_enrollment, st.cfg), st.infant_enrollment, st.cfg)
 
 
 def enrollment_sensitivity(spark: SparkSession, path: str) -> DataFrame:
     """Per months 1-12 and birth year: enrolled share as a one-decimal percentage."""
     st = _study(spark, path)
-    return IR.enrollment_sensitivity(st.infant_records, st.cfg)
+    return IR.enrollment_sensitivity(st.infant_enrollment, st.cfg)
 
 
 def enrollment_delay(spark: SparkSession, path: str) -> DataFrame:
     """Complete years: days from birth to nearest coverage in 30-day bins by payer."""
     st = _study(spark, path)
-    return IR.enrollment_delay(st.infant_records, st.cfg)
+    return IR.enrollment_delay(st.infant_enrollment, st.cfg)
 
 
 def claim_sweep(spark: SparkSession, path: str) -> DataFrame:
@@ -627,3 +636,29 @@ def report_bundle(spark: SparkSession, path: str) -> DataFrame:
     }
     notes = {k: str(v) for k, v in vars(st.cfg).items()}
     return publish(tables, new_work_dir(spark, "reports"), notes=notes)
+
+
+def enrollment_sweep_pooled(spark: SparkSession, path: str) -> DataFrame:
+    """Share of the cohort enrolled within 1 to 12 months of birth by payer, over all complete birth years."""
+    st = _study(spark, path)
+    return IR.enrollment_sweep_pooled(st.infant_enrollment, st.cfg)
+
+
+def claim_sweep_pooled(spark: SparkSession, path: str) -> DataFrame:
+    """The claim sweep over all complete birth years; its headline slice is written beside the build's tables."""
+    st = _study(spark, path)
+    sweep = IR.claim_sweep(st.infant_records, st.cfg)
+    replace_table(IR.claim_headline(sweep, st.infant_records, st.cfg), f"{st.work_dir}/claim_headline")
+    return IR.claim_sweep_pooled(sweep, st.cfg)
+
+
+def stage_retention_series(spark: SparkSession, path: str) -> DataFrame:
+    """Share of persons and claims left after each filter stage, for both person-year builds."""
+    st = _study(spark, path)
+    return B.stage_retention_series(_delivery_effect(st), _newborn_effect(st))
+
+
+def mothers_vs_babies(spark: SparkSession, path: str) -> DataFrame:
+    """Mothers and babies per year and payer at the headline stage against official births."""
+    st = _study(spark, path)
+    return B.mothers_vs_babies(_delivery_stage_table(st), st.benchmark_long, st.cfg)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import ratio
-from cohortlens.operators.joins import checked_broadcast
 
 
 def count_of_counts(df: DataFrame, keys: Sequence[str], size_col: str = "n", count_col: str = "n_groups") -> DataFrame:
@@ -122,6 +121,6 @@ def threshold_sweep(df: DataFrame, axes: dict[str, tuple[str, Sequence[int]]], k
 def reconcile(counts: DataFrame, benchmark: DataFrame, keys: Sequence[str], measure: str,
               bench_col: str = "vital_n", diff_col: str = "diff", pct_col: str = "pct_diff") -> DataFrame:
     """Left-join a benchmark: ``diff = n - benchmark``, ``pct_diff = diff / benchmark`` as a fraction."""
-    joined = counts.join(checked_broadcast(benchmark.select(*keys, bench_col)), list(keys), "left")
+    joined = counts.join(benchmark.select(*keys, bench_col), list(keys), "left")
     return (joined.withColumn(diff_col, (F.col(measure) - F.col(bench_col)).cast("long"))
                   .withColumn(pct_col, ratio(diff_col, bench_col)))

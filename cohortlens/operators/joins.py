@@ -1,4 +1,4 @@
-"""Joins: checked broadcasts, code matching, range and nearest-interval pairing, grids."""
+"""Joins: code matching, range and nearest-interval pairing, grids."""
 
 from __future__ import annotations
 
@@ -7,49 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by checked_broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-# Row counts of frames already checked, by (application, semantic plan hash).
-_CHECKED_ROWS: dict[tuple[str, int], int] = {}
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    Meant for dimensions that do not grow with the facts (code lists, payer
-    lookups, grids).  A side over the limit is returned unhinted, and the
-    optimizer picks a shuffle join (adaptive execution may still broadcast it
-    from runtime statistics).  The count (capped at ``max_rows + 1``) is
-    remembered per semantically equal plan, so a list used by several joins
-    is checked once.
-    """
-    try:
-        key = (df.sparkSession.conf.get("spark.app.id", ""), df.semanticHash())
-    except Exception:
-        key = None
-    n = _CHECKED_ROWS.get(key) if key else None
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        if key:
-            _CHECKED_ROWS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def match_codes(facts: DataFrame, column: str | Column, codes: DataFrame, trim: bool = True,
-                code_col: str = "code", broadcast: bool = True) -> DataFrame:
+                code_col: str = "code") -> DataFrame:
     """Fact rows whose code (space-trimmed if ``trim``) equals a listed code, exactly and case-sensitively.
 
     Each match carries the list row's columns; a code listed twice matches
-    twice.  The list is broadcast (after a size check) so the fact table is
-    never shuffled for the match, whatever its skew.
+    twice.  The optimizer broadcasts a list below its size threshold, so the
+    fact table is not shuffled for the match, whatever its skew.
     """
     key = F.col(column) if isinstance(column, str) else column
     if trim:
         key = F.trim(key)
-    side = checked_broadcast(codes) if broadcast else codes
-    return facts.join(side, key == side[code_col], "inner")
+    return facts.join(codes, key == codes[code_col], "inner")
 
 
 def semi_join(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,6 +47,6 @@ def interval_distance(point: str | Column, start: str | Column, end: str | Colum
 
 
 def cross_grid(df: DataFrame, grid: DataFrame, predicate: Column | None = None) -> DataFrame:
-    """Pair every row with every row of a small, size-checked grid, optionally under a predicate."""
-    out = df.crossJoin(checked_broadcast(grid))
+    """Pair every row with every row of a small grid, optionally under a predicate."""
+    out = df.crossJoin(grid)
     return out.filter(predicate) if predicate is not None else out

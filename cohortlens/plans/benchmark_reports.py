@@ -153,3 +153,24 @@ def measure_series(comparison: DataFrame) -> DataFrame:
     cols = [F.col(c).cast("double").alias(MEASURE_NAMES[c]) for c in MEASURE_NAMES]
     wide = comparison.select("pipeline", "year", "ins", *cols)
     return wide.unpivot(["pipeline", "year", "ins"], list(MEASURE_NAMES.values()), "measure", "value")
+
+
+def stage_retention_series(delivery_effect: DataFrame, newborn_effect: DataFrame) -> DataFrame:
+    """Share of persons and claims that each filter stage keeps, as one long series for both builds."""
+
+    def series(effect: DataFrame, pipeline: str, persons: str, label: str) -> DataFrame:
+        wide = effect.select(F.lit(pipeline).alias("pipeline"), "year", "ins", "stage_num", "stage",
+                             F.col(f"{persons}_pct_of_base").alias(label), F.col("n_claims_pct_of_base").alias("Claims"))
+        return wide.unpivot(["pipeline", "year", "ins", "stage_num", "stage"], [label, "Claims"], "measure", "pct_of_base")
+
+    return series(delivery_effect, "Deliveries", "n_mothers", "Mothers") \
+        .unionByName(series(newborn_effect, "Newborns", "n_newborns", "Newborns"))
+
+
+def mothers_vs_babies(delivery_table: DataFrame, bench_long: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Mothers and babies at the headline stage, each against official births: how multiple births enter the counts."""
+    head = delivery_table.filter(F.col("stage_num") == cfg.headline_stage).select(
+        "year", "ins", "n_mothers", F.col("n_mothers").alias("Mothers"), F.col("n_babies").alias("Babies"))
+    both = head.unpivot(["year", "ins", "n_mothers"], ["Mothers", "Babies"], "measure", "n")
+    out = reconcile(both.withColumn("n_per_mother", ratio("n", "n_mothers")), bench_long, ["year", "ins"], "n")
+    return out.select("year", "ins", "measure", "n", "n_per_mother", "vital_n", "diff", "pct_diff")

@@ -43,12 +43,12 @@ def load_benchmark(vital: DataFrame) -> DataFrame:
     return check_key(typed, ["year"])
 
 
-def benchmark_long(vital: DataFrame, first_year: int = 2019) -> DataFrame:
+def benchmark_long(vital: DataFrame, first_year: int = 2019, last_year: int = 2025) -> DataFrame:
     """Births by year in the study's payer buckets: Medicaid, Commercial (private), Other, Total.
 
     Other is self-pay plus other plus unknown; Total is the stored total.
     """
-    v = vital.filter(F.col("year") >= first_year)
+    v = vital.filter(F.col("year").between(first_year, last_year))
     other = F.col("self_pay").cast("long") + F.col("other").cast("long") + F.col("unknown_or_not_stated").cast("long")
     buckets = F.array(
         F.struct(F.lit("Medicaid").alias("ins"), F.col("medicaid").cast("long").alias("vital_n")),

@@ -16,8 +16,7 @@ from cohortlens.functions.dates import age_years
 from cohortlens.functions.payer import payer_bucket
 from cohortlens.operators.intervals import merge_intervals
 from cohortlens.operators.joins import match_codes
-from cohortlens.operators.predicates import code_set, qualify_groups
-from cohortlens.plans.infants import collapse_dob
+from cohortlens.operators.predicates import code_set, passing_groups
 
 HIT_COLUMNS = ["pers_id", "clm_id", "code", "code_type", "baby_count", "line_dos_from", "line_dos_thru"]
 
@@ -58,18 +57,23 @@ def claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
         F.max(F.trim("claim_type")).alias("claim_type"), F.count(F.lit(1)).cast("long").alias("n_lines"))
 
 
-def stage_claims(hits: DataFrame, spans: DataFrame, dob: DataFrame) -> DataFrame:
+def stage_claims(hits: DataFrame, spans: DataFrame, births: DataFrame) -> DataFrame:
     """Attach claim spans (hits of claims without lines drop out), birth date and age at the claim's start."""
-    j = hits.join(spans.drop("n_lines"), ["pers_id", "clm_id"], "inner").join(collapse_dob(dob), "pers_id", "left")
+    j = hits.join(spans.drop("n_lines"), ["pers_id", "clm_id"], "inner").join(births, "pers_id", "left")
     return j.withColumn("age_at_dos", age_years("dos_from", "dob")).select(
         "pers_id", "clm_id", "dos_from", "dos_thru", "line_dos_from", "line_dos_thru", "admit_dt", "discharge_dt",
         "claim_type", "code", "code_type", "baby_count", "dob", "mult_dob", "age_at_dos")
 
 
-def qualify_mothers(staged: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Keep every row of persons with a claim at maternal age, or with no birth date ('unknown')."""
+def mothers(staged: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Persons with a claim at maternal age, or with no birth date."""
     in_range = F.col("age_at_dos").between(cfg.min_maternal_age, cfg.max_maternal_age)
-    kept = qualify_groups(staged, ["pers_id"], in_range, F.col("dob").isNull())
+    return passing_groups(staged, ["pers_id"], in_range, F.col("dob").isNull())
+
+
+def qualify_mothers(staged: DataFrame, qualified: DataFrame) -> DataFrame:
+    """Keep every row of the persons in ``qualified``; those with no birth date are 'unknown'."""
+    kept = staged.join(qualified, "pers_id", "left_semi")
     return kept.withColumn("age_status", F.when(F.col("dob").isNull(), "unknown").otherwise("in range"))
 
 

@@ -14,7 +14,6 @@ from cohortlens.config import StudyConfig
 from cohortlens.functions.numeric import percent, ratio
 from cohortlens.functions.payer import NOT_ENROLLED
 from cohortlens.operators.aggregates import add_pooled, add_total, fold_category, histogram, threshold_sweep
-from cohortlens.operators.joins import checked_broadcast
 from cohortlens.operators.windows import survival_from_counts
 from cohortlens.sources.lookups import parameter_grid
 
@@ -146,8 +145,12 @@ def enrollment_sweep(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
                       ratio("n_enrolled", "_final").alias("pct_of_group_final"))
 
 
-def enrollment_sweep_wide(sweep: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Enrolled counts at 1, 3, 6, 12 months as columns per year and payer, plus pooled complete years."""
+def enrollment_sweep_wide(sweep: DataFrame, rec: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Enrolled counts at 1, 3, 6, 12 months as columns per year and payer, plus pooled complete years.
+
+    ``n_spine`` of a pooled row counts all infants of those years, whether or
+    not the payer occurs in each.
+    """
     cols = {m: f"{m}mo" for m in cfg.wide_months}
     wide = (sweep.filter(F.col("months").isin(*cfg.wide_months))
                  .groupBy("birth_year", "ins")
@@ -155,7 +158,22 @@ def enrollment_sweep_wide(sweep: DataFrame, cfg: StudyConfig) -> DataFrame:
                       *[F.sum(F.when(F.col("months") == m, F.col("n_enrolled"))).cast("long").alias(c) for m, c in cols.items()]))
     values = ["n_spine", *cols.values()]
     out = add_pooled(wide, "birth_year", cfg.last_complete_year, cfg.first_report_year, values, keys=["ins"])
-    return out.select("birth_year", "ins", *values)
+    total = _report_years(rec, cfg, cfg.last_complete_year).agg(F.count(F.lit(1)).alias("_all"))
+    pooled = F.col("birth_year") == cfg.pooled_label
+    return out.crossJoin(total).withColumn("n_spine", F.when(pooled, F.col("_all")).otherwise(F.col("n_spine"))) \
+              .select("birth_year", "ins", *values)
+
+
+def enrollment_sweep_pooled(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The enrollment sweep over all complete birth years together, as ratios of sums."""
+    r = _report_years(rec, cfg, cfg.last_complete_year)
+    grouped = r.filter(F.col("ins") != NOT_ENROLLED).withColumn("_need", _months_needed(cfg))
+    sweep = threshold_sweep(grouped, {"months": ("_need", range(1, cfg.enroll_months + 1))}, ["ins"], count_col="n_enrolled")
+    cells = add_total(sweep, ["months"], ["n_enrolled"])
+    final = cells.filter(F.col("months") == cfg.enroll_months).select("ins", F.col("n_enrolled").alias("_final"))
+    out = cells.join(final, "ins").crossJoin(r.agg(F.count(F.lit(1)).alias("n_spine")))
+    return out.select(F.col("months").cast("int"), "ins", "n_enrolled", "n_spine", ratio("n_enrolled", "n_spine").alias("pct_of_spine"),
+                      ratio("n_enrolled", "_final").alias("pct_of_group_final"))
 
 
 def enrollment_sensitivity(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
@@ -184,7 +202,7 @@ def claim_sweep(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
          .withColumn("_need", _months_needed(cfg)))
     pre = r.groupBy("birth_year", "ins", "_need", "days_to_first_nb_claim").agg(F.count(F.lit(1)).alias("_n"))
     grid = parameter_grid(rec.sparkSession, months=range(1, cfg.enroll_months + 1), claim_window=cfg.claim_windows)
-    crossed = pre.crossJoin(checked_broadcast(grid))
+    crossed = pre.crossJoin(F.broadcast(grid))
     enrolled = F.coalesce(F.col("_need") <= F.col("months"), F.lit(False))
     claimed = enrolled & F.coalesce(F.col("days_to_first_nb_claim") <= F.col("claim_window"), F.lit(False))
     cells = crossed.groupBy("months", "claim_window", "birth_year", "ins").agg(
@@ -195,6 +213,24 @@ def claim_sweep(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
                       "ins", "n_enrolled", "n_with_claim", ratio("n_with_claim", "n_enrolled").alias("pct_with_claim"))
 
 
+def claim_sweep_pooled(sweep: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The claim sweep summed over the complete birth years."""
+    out = sweep.filter(F.col("birth_year") <= cfg.last_complete_year).groupBy("months", "claim_window", "ins").agg(
+        F.sum("n_enrolled").alias("n_enrolled"), F.sum("n_with_claim").alias("n_with_claim"))
+    return out.withColumn("pct_with_claim", ratio("n_with_claim", "n_enrolled"))
+
+
+def claim_headline(sweep: DataFrame, rec: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """The claim sweep at twelve months and the headline window; infants without coverage count under 'Other'."""
+    cell = sweep.filter((F.col("months") == cfg.enroll_months) & (F.col("claim_window") == cfg.headline_claim_window)) \
+        .select("birth_year", "ins", "n_enrolled", "n_with_claim")
+    bare = _report_years(rec, cfg).filter(F.col("ins") == NOT_ENROLLED) \
+        .select("birth_year", F.lit("Other").alias("ins"), F.lit(0).alias("n_enrolled"), F.lit(0).alias("n_with_claim")).distinct()
+    out = cell.unionByName(bare).groupBy("birth_year", "ins").agg(
+        F.sum("n_enrolled").alias("n_enrolled"), F.sum("n_with_claim").alias("n_with_claim"))
+    return out.withColumn("pct_with_claim", ratio("n_with_claim", "n_enrolled"))
+
+
 def claim_cdf(rec: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Complete years: running share of enrolled infants with a newborn claim by each day up to 120."""
     from cohortlens.operators.windows import cumulative_share

@@ -126,6 +126,12 @@ def any_claim_timing(lines: DataFrame, spine: DataFrame, cfg: StudyConfig) -> Da
         *[F.count_if(F.col("d") <= w).cast("long").alias(f"n_any_claims_{w}d") for w in windows])
 
 
+def infant_enrollment(spine: DataFrame, pick: DataFrame) -> DataFrame:
+    """Cohort infants with the payer of, and the days to, the coverage nearest their birth."""
+    return spine.join(pick.select("pers_id", "ins", "days_to_enroll"), "pers_id", "left") \
+        .withColumn("ins", F.coalesce(F.col("ins"), F.lit(NOT_ENROLLED)))
+
+
 def infant_records(spine: DataFrame, pick: DataFrame, nb: DataFrame, anyc: DataFrame, cfg: StudyConfig) -> DataFrame:
     """One record per infant: nearest coverage and payer, claim timing, window flags, censored time to first claim."""
     horizon = cfg.any_claim_horizon_days

@@ -15,7 +15,7 @@ from cohortlens.functions.dates import age_years
 from cohortlens.functions.numeric import n_dobs
 from cohortlens.functions.payer import payer_bucket, submitter_bucket
 from cohortlens.operators.aggregates import waterfall
-from cohortlens.operators.joins import checked_broadcast, match_codes
+from cohortlens.operators.joins import match_codes
 from cohortlens.operators.predicates import code_set
 
 
@@ -29,7 +29,7 @@ def dob_flags(dob: DataFrame) -> DataFrame:
 
 def _in_list(facts: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     """Rows whose untrimmed code is in the list (a semi join, so a code listed twice matches once)."""
-    return facts.join(checked_broadcast(codes.select(F.col("code").alias("_code")).distinct()),
+    return facts.join(codes.select(F.col("code").alias("_code")).distinct(),
                       F.col(column) == F.col("_code"), "left_semi")
 
 
@@ -56,22 +56,22 @@ def delivery_code_hits_untrimmed(med_dx: DataFrame, lines: DataFrame, codes: Dat
     return dx.unionByName(proc)
 
 
-def _with_dob(hits: DataFrame, dob: DataFrame) -> DataFrame:
-    j = hits.join(dob_flags(dob), "pers_id", "left")
+def _with_dob(hits: DataFrame, births: DataFrame) -> DataFrame:
+    j = hits.join(births, "pers_id", "left")
     return (j.withColumn("has_dob", F.col("dob_derv").isNotNull())
              .withColumn("has_mult_dob", F.coalesce(F.col("mult_dob") == 1, F.lit(False))))
 
 
-def flag_newborn_claims(hits: DataFrame, dob: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Newborn hits with birth-date flags, signed days from birth and the birth-window flag."""
-    j = _with_dob(hits, dob).withColumn("days_from_dob", F.datediff("dos", "dob_derv"))
+def flag_newborn_claims(hits: DataFrame, births: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Newborn hits with birth-date flags (``births`` from :func:`dob_flags`), signed days from birth and the birth-window flag."""
+    j = _with_dob(hits, births).withColumn("days_from_dob", F.datediff("dos", "dob_derv"))
     return j.withColumn("in_dob_window", F.col("has_dob") & F.coalesce(
         F.abs(F.col("days_from_dob")) <= cfg.newborn_dob_window_days, F.lit(False)))
 
 
-def flag_delivery_claims(hits: DataFrame, dob: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Delivery hits with birth-date flags, age at the hit and the maternal-age flag."""
-    j = _with_dob(hits, dob).withColumn("age_at_dos", age_years("dos", "dob_derv"))
+def flag_delivery_claims(hits: DataFrame, births: DataFrame, cfg: StudyConfig) -> DataFrame:
+    """Delivery hits with birth-date flags (``births`` from :func:`dob_flags`), age at the hit and the maternal-age flag."""
+    j = _with_dob(hits, births).withColumn("age_at_dos", age_years("dos", "dob_derv"))
     ok = F.col("has_dob") & F.coalesce(F.col("age_at_dos").between(cfg.min_maternal_age, cfg.max_maternal_age), F.lit(False))
     return j.withColumn("age_ok", ok)
 
@@ -230,7 +230,7 @@ def newborns_by_submitter(hits: DataFrame, submitters: DataFrame, yearly: DataFr
     """Newborn-coded infants per year by the payer implied by the claim's submitter, enrollment age under 1."""
     py = (hits.filter(F.col("year").between(cfg.person_year_first, cfg.person_year_last))
               .select("year", "pers_id", "payor_code").distinct())
-    subs = checked_broadcast(submitters.select(F.col("payor_code").alias("_code"), "medicaid_plan", "commercial_plan"))
+    subs = submitters.select(F.col("payor_code").alias("_code"), "medicaid_plan", "commercial_plan")
     j = py.join(subs, F.col("payor_code").cast("string") == F.col("_code"), "inner")
     j = j.join(_enrolled_at_age(yearly, F.col("age") < 1).select("pers_id", "year"), ["pers_id", "year"], "inner")
     return j.groupBy("year", submitter_bucket("medicaid_plan", "commercial_plan").alias("ins")).agg(

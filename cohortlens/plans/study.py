@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -34,8 +35,8 @@ from cohortlens.sources.tables import read_table
 # Stages shared by many reports: writing these once keeps report plans small
 # without paying a write for every step of the builds.
 HUB_STAGES = frozenset({
-    "infant_records", "delivery_code_hits", "delivery_claims_qual", "delivery_episodes",
-    "newborn_records_ins", "delivery_records_ins",
+    "infant_spine", "birth_dates", "birth_flags", "mothers", "infant_records", "delivery_hits", "delivery_staged", "delivery_qualified", "delivery_episodes",
+    "newborn_person_years", "delivery_person_years",
 })
 
 
@@ -43,14 +44,16 @@ class Study:
     """Inputs under ``location`` plus lazily built, optionally written, stages."""
 
     def __init__(self, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, work_dir: str | None = None,
-                 written: frozenset[str] | None = None):
+                 written: frozenset[str] | None = None, resume: bool = False):
         self.spark = spark
         self.location = location
         self.cfg = cfg
         self.work_dir = work_dir.rstrip("/") if work_dir else None
         self.written = written
         self._frames: dict[str, DataFrame] = {}
+        self.resume = resume
         self._lock = threading.Lock()
+        self._building: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, persist: bool = True,
@@ -63,6 +66,23 @@ class Study:
         apply_settings(spark)
         return cls(spark, location, cfg, new_work_dir(spark, "study") if persist else None, written)
 
+    @classmethod
+    def reopen(cls, spark: SparkSession, location: str, work_dir: str, cfg: StudyConfig = DEFAULT) -> "Study":
+        """A study over the stages in ``work_dir``: finished ones are read, the others are built there.
+
+        Reports on one finished build share it this way.  The folder must come
+        from the same inputs and parameters.
+        """
+        apply_settings(spark)
+        return cls(spark, location, cfg, work_dir, resume=True)
+
+    def _finished(self, name: str) -> DataFrame | None:
+        """The stage as an earlier run wrote it, if it did so in full."""
+        try:
+            return self.spark.read.parquet(f"{self.work_dir}/{name}") if self.resume else None
+        except AnalysisException:
+            return None
+
     # inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         key = f"input:{name}"
@@ -71,12 +91,16 @@ class Study:
         return self._frames[key]
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._frames:
-            df = build()
-            if self.work_dir and (self.written is None or name in self.written):
-                df = replace_table(df, f"{self.work_dir}/{name}")
-            with self._lock:
-                self._frames.setdefault(name, df)
+        with self._lock:
+            building = self._building.setdefault(name, threading.Lock())
+        with building:  # two threads that need a stage build it once
+            if name not in self._frames:
+                df = self._finished(name)
+                if df is None:
+                    df = build()
+                    if self.work_dir and (self.written is None or name in self.written):
+                        df = replace_table(df, f"{self.work_dir}/{name}")
+                self._frames[name] = df
         return self._frames[name]
 
     def prepare(self, shared: Sequence[str], *chains: Sequence[str]) -> "Study":
@@ -114,7 +138,22 @@ class Study:
 
     @property
     def benchmark_long(self) -> DataFrame:
-        return C.benchmark_long(self.benchmark, self.cfg.benchmark_first_year)
+        return C.benchmark_long(self.benchmark, self.cfg.benchmark_first_year, self.cfg.last_report_year)
+
+    # persons ---------------------------------------------------------------
+    # Written before claims are joined to them: a join between two scans lets
+    # Spark split a person with very many claims over several tasks.
+    @property
+    def birth_dates(self) -> DataFrame:
+        return self._stage("birth_dates", lambda: I.collapse_dob(self.table("dob")))
+
+    @property
+    def birth_flags(self) -> DataFrame:
+        return self._stage("birth_flags", lambda: Y.dob_flags(self.table("dob")))
+
+    @property
+    def mothers(self) -> DataFrame:
+        return self._stage("mothers", lambda: D.mothers(self.delivery_staged, self.cfg))
 
     # infant build ---------------------------------------------------------
     @property
@@ -123,28 +162,33 @@ class Study:
 
     @property
     def infant_segments(self) -> DataFrame:
-        return self._stage("infant_enroll_segments", lambda: I.enrollment_segments(
+        return self._stage("infant_segments", lambda: I.enrollment_segments(
             self.table("agg_yrmon_plan"), self.infant_spine, self.cfg.earliest_month))
 
     @property
     def infant_pick(self) -> DataFrame:
-        return self._stage("infant_enroll_pick", lambda: I.pick_segment(
+        return self._stage("infant_pick", lambda: I.pick_segment(
             I.segment_distances(self.infant_spine, self.infant_segments)))
 
     @property
     def newborn_hits(self) -> DataFrame:
-        return self._stage("newborn_claims", lambda: I.newborn_hits(
+        return self._stage("newborn_hits", lambda: I.newborn_hits(
             self.table("med_dx"), self.table("medical_adj"), self.code_list, self.infant_spine))
 
     @property
     def newborn_timing(self) -> DataFrame:
-        return self._stage("newborn_claim_timing", lambda: I.newborn_timing(self.newborn_hits))
+        return self._stage("newborn_timing", lambda: I.newborn_timing(self.newborn_hits))
 
     @property
     def any_claim_timing(self) -> DataFrame:
-        return self._stage("infant_any_claim_timing", lambda: I.any_claim_timing(
+        return self._stage("any_claim_timing", lambda: I.any_claim_timing(
             self.table("medical_adj"), self.infant_spine, self.cfg))
 
+    @property
+    def infant_enrollment(self) -> DataFrame:
+        """Cohort infants with payer and days to coverage; reads no claims."""
+        return I.infant_enrollment(self.infant_spine, self.infant_pick)
+
     @property
     def infant_records(self) -> DataFrame:
         if "infant_records" not in self._frames and self.work_dir:
@@ -155,21 +199,21 @@ class Study:
     # delivery build -------------------------------------------------------
     @property
     def delivery_hits(self) -> DataFrame:
-        return self._stage("delivery_code_hits", lambda: D.delivery_hits(
+        return self._stage("delivery_hits", lambda: D.delivery_hits(
             self.table("med_dx"), self.table("medical_adj"), self.code_list))
 
     @property
     def claim_spans(self) -> DataFrame:
-        return self._stage("delivery_claim_dates", lambda: D.claim_spans(self.table("medical_adj"), self.delivery_hits))
+        return self._stage("claim_spans", lambda: D.claim_spans(self.table("medical_adj"), self.delivery_hits))
 
     @property
     def delivery_staged(self) -> DataFrame:
-        return self._stage("delivery_claims_stg", lambda: D.stage_claims(
-            self.delivery_hits, self.claim_spans, self.table("dob")))
+        return self._stage("delivery_staged", lambda: D.stage_claims(
+            self.delivery_hits, self.claim_spans, self.birth_dates))
 
     @property
     def delivery_qualified(self) -> DataFrame:
-        return self._stage("delivery_claims_qual", lambda: D.qualify_mothers(self.delivery_staged, self.cfg))
+        return self._stage("delivery_qualified", lambda: D.qualify_mothers(self.delivery_staged, self.mothers))
 
     @property
     def delivery_claim_episodes(self) -> DataFrame:
@@ -177,7 +221,7 @@ class Study:
 
     @property
     def episodes_all_years(self) -> DataFrame:
-        return self._stage("delivery_episodes_all", lambda: D.summarise_episodes(self.delivery_claim_episodes))
+        return self._stage("episodes_all_years", lambda: D.summarise_episodes(self.delivery_claim_episodes))
 
     @property
     def delivery_episodes(self) -> DataFrame:
@@ -191,9 +235,9 @@ class Study:
     # person-year builds ---------------------------------------------------
     @property
     def newborn_flagged(self) -> DataFrame:
-        return self._stage("newborn_py_hits", lambda: Y.flag_newborn_claims(
+        return self._stage("newborn_flagged", lambda: Y.flag_newborn_claims(
             Y.newborn_code_hits(self.table("med_dx"), self.table("medical_adj"), self.code_list),
-            self.table("dob"), self.cfg))
+            self.birth_flags, self.cfg))
 
     @property
     def newborn_records(self) -> DataFrame:
@@ -201,14 +245,14 @@ class Study:
 
     @property
     def newborn_person_years(self) -> DataFrame:
-        return self._stage("newborn_records_ins", lambda: Y.person_year_payer(
+        return self._stage("newborn_person_years", lambda: Y.person_year_payer(
             self.newborn_records, self.table("agg_yr_plan"), self.cfg))
 
     @property
     def delivery_flagged(self) -> DataFrame:
-        return self._stage("delivery_py_hits", lambda: Y.flag_delivery_claims(
+        return self._stage("delivery_flagged", lambda: Y.flag_delivery_claims(
             Y.delivery_code_hits_untrimmed(self.table("med_dx"), self.table("medical_adj"), self.code_list),
-            self.table("dob"), self.cfg))
+            self.birth_flags, self.cfg))
 
     @property
     def delivery_records(self) -> DataFrame:
@@ -216,16 +260,16 @@ class Study:
 
     @property
     def delivery_person_years(self) -> DataFrame:
-        return self._stage("delivery_records_ins", lambda: Y.person_year_payer(
+        return self._stage("delivery_person_years", lambda: Y.person_year_payer(
             self.delivery_records, self.table("agg_yr_plan"), self.cfg))
 
     @property
     def newborn_stages(self) -> DataFrame:
-        return self._stage("newborn_counts_by_stage", lambda: Y.newborn_stages(self.newborn_person_years))
+        return self._stage("newborn_stages", lambda: Y.newborn_stages(self.newborn_person_years))
 
     @property
     def delivery_stages(self) -> DataFrame:
-        return self._stage("delivery_counts_by_stage", lambda: Y.delivery_stages(self.delivery_person_years))
+        return self._stage("delivery_stages", lambda: Y.delivery_stages(self.delivery_person_years))
 
     @property
     def newborn_hits_untrimmed(self) -> DataFrame:

@@ -135,11 +135,11 @@ def test_delivery_build_ages_qualification_and_dating(spark, codes):
     dob, dx, lines, yearly = _delivery_inputs(spark)
     hits = Dl.delivery_hits(dx, lines, codes)
     assert 5 in {r["pers_id"] for r in hits.collect()}
-    staged = Dl.stage_claims(hits, Dl.claim_spans(lines, hits), dob)
+    staged = Dl.stage_claims(hits, Dl.claim_spans(lines, hits), I.collapse_dob(dob))
     assert 5 not in {r["pers_id"] for r in staged.collect()}
     ages = {r["clm_id"]: r["age_at_dos"] for r in staged.collect()}
     assert ages[100] == 11 and ages[101] == 12
-    qual = Dl.qualify_mothers(staged, CFG)
+    qual = Dl.qualify_mothers(staged, Dl.mothers(staged, CFG))
     kept = {r["pers_id"]: r["age_status"] for r in qual.collect()}
     assert kept == {1: "in range", 4: "unknown"}
     eps = Dl.episode_payer(Dl.summarise_episodes(Dl.assign_episodes(qual, CFG)), yearly, CFG)
@@ -165,7 +165,7 @@ def test_birth_window_flags(spark, codes):
     dx = table(spark, "med_dx", [(1, i, 2020, D("2020-01-10") + dt.timedelta(days=o), "NB1", 1)
                                  for i, o in enumerate([-8, -7, 7, 8])])
     lines = table(spark, "medical_adj", [])
-    flagged = Y.flag_newborn_claims(Y.newborn_code_hits(dx, lines, codes), dob, CFG)
+    flagged = Y.flag_newborn_claims(Y.newborn_code_hits(dx, lines, codes), Y.dob_flags(dob), CFG)
     got = sorted((r["days_from_dob"], r["in_dob_window"]) for r in flagged.collect())
     assert got == [(-8, False), (-7, True), (7, True), (8, False)]
 
