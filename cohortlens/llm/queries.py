@@ -57,10 +57,18 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.length_histogram(lengths)
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
-    """The severity model learned from the labelled documents of a folder."""
-    labels = read(spark, folder, "labels").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    return toxicity.fit(read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(spark: SparkSession, folder: str, max_labels: int = 20_000) -> toxicity.Model:
+    """The severity model learned from labelled documents of a folder.
+
+    ``max_labels`` bounds the labels used (by hash of the document id), so that
+    they can be broadcast and no text is shuffled.
+    """
+    labels = read(spark, folder, "labels").where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    share = 0.95 * max_labels / max(labels.count(), 1)
+    if share < 0.95:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    some = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).limit(max_labels)
+    return toxicity.fit(stored(read(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(some), "doc_id"), "labelled"))
 
 
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The model is P(grade > k) = sigmoid(w . x - t_k) with one weight per word and
 one threshold per step between grades.  x marks which of the telling words a
 document holds, wherever they stand in it.  Word statistics cover every
-labelled document; the weights are fitted on a bounded sample of them.
+labelled document given; the weights are fitted on a bounded sample of them.
 """
 
 from __future__ import annotations
