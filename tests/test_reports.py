@@ -14,7 +14,10 @@ from cohortlens.functions.text import clean_names, clean_text
 from cohortlens.operators.predicates import LossyCast, strict_int
 from cohortlens.plans import benchmark_reports as B
 from cohortlens.plans import codes as C
+from cohortlens.plans import deliveries as Dl
 from cohortlens.plans import infant_reports as IR
+from cohortlens.plans import infants as I
+from cohortlens.plans import person_years as Y
 from cohortlens.plans.study import Study
 from cohortlens.sources.sinks import replace_table
 
@@ -138,21 +141,39 @@ def test_code_list_build_reports_its_rows(spark, data_root, caplog):
     assert sum(r.args[2] for r in caplog.records if "baby count" in r.msg) == n
 
 
-def test_a_person_with_very_many_claims_is_split(spark, tmp_path):
-    """One made-up person holds most lines; the join of lines to the written cohort must divide them."""
-    lines = spark.range(60_000).select(
-        F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("pers_id"), F.col("id").alias("clm_id"), F.lit(dt.date(2020, 1, 5)).alias("dos_from"))
-    lines.repartition(12).write.parquet(str(tmp_path / "lines"))
-    spark.range(60_000).select(F.col("id").alias("pers_id"), F.lit(dt.date(2020, 1, 1)).alias("dob")).write.parquet(str(tmp_path / "spine"))
+BUILDS = {
+    "any claim timing": lambda claims, persons: I.any_claim_timing(claims, persons, CFG),
+    "qualified mothers": lambda claims, persons: Dl.qualify_mothers(claims, persons.select("pers_id")),
+    "newborn person-years": lambda claims, persons: Y.newborn_person_years(Y.flag_newborn_claims(claims, persons, CFG)),
+    "delivery person-years": lambda claims, persons: Y.delivery_person_years(Y.flag_delivery_claims(claims, persons, CFG)),
+}
+
+
+@pytest.fixture(scope="module")
+def one_busy_person(spark, tmp_path_factory):
+    """Made-up claims, nine in ten of one person, and a written table of persons."""
+    root = str(tmp_path_factory.mktemp("busy"))
+    day = F.lit(dt.date(2020, 1, 5))
+    spark.range(60_000).select(
+        F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")).alias("pers_id"), F.col("id").alias("clm_id"), day.alias("dos_from"), day.alias("dos"),
+        F.lit(2020).alias("year"), F.lit(1).alias("baby_count")).withColumn("dob", F.lit(None).cast("date")).repartition(12).write.parquet(f"{root}/claims")
+    born = F.lit(dt.date(2020, 1, 1))
+    spark.range(60_000).select(F.col("id").alias("pers_id"), born.alias("dob"), born.alias("dob_derv"), F.lit(0).alias("mult_dob")).write.parquet(f"{root}/persons")
+    return spark.read.parquet(f"{root}/claims"), spark.read.parquet(f"{root}/persons")
+
+
+@pytest.mark.parametrize("build", BUILDS)
+def test_a_person_with_very_many_claims_is_split(spark, one_busy_person, build):
+    """The join of claims to the written person table must divide the claims of one person over tasks."""
     small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     before = {k: spark.conf.get(k, None) for k in small}
     try:
         for k, v in small.items():
             spark.conf.set(k, v)
-        from cohortlens.plans.infants import any_claim_timing
-
-        df = any_claim_timing(spark.read.parquet(str(tmp_path / "lines")), spark.read.parquet(str(tmp_path / "spine")), CFG)
+        claims, persons = one_busy_person
+        df = BUILDS[build](claims.drop("dob") if build == "any claim timing" else claims,
+                           persons.select("pers_id", "dob") if build == "any claim timing" else persons.drop("dob"))
         df.collect()
         assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
     finally:
