@@ -12,9 +12,6 @@ from dataclasses import dataclass
 # Plan names that count as commercial coverage when plans are bucketed.
 COMMERCIAL_PLANS = ("Commercial", "Com-Ers", "Com-ErsTrs", "Com-Trs")
 
-# Display order of payer buckets in reports.
-PAYER_ORDER = ("Medicaid", "Commercial", "Other", "Total")
-
 
 @dataclass(frozen=True)
 class StudyConfig:

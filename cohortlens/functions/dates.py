@@ -21,15 +21,6 @@ def year(d: str | Column) -> Column:
     return F.year(_c(d))
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Signed whole days from ``start`` to ``end`` (``end - start``)."""
-    return F.datediff(_c(end), _c(start))
-
-
-def add_days(d: str | Column, n: int | Column) -> Column:
-    return F.date_add(_c(d), n if isinstance(n, Column) else F.lit(n))
-
-
 def month_index(yrmon: str | Column) -> Column:
     """``year * 12 + month`` of a ``YYYYMM`` integer; consecutive months differ by 1."""
     m = _c(yrmon).cast("long")

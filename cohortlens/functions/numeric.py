@@ -58,10 +58,6 @@ def band_rank(x: str | Column, edges: Sequence[int]) -> Column:
     return out.otherwise(len(edges) + 1)
 
 
-def zero_if_null(x: str | Column) -> Column:
-    return F.coalesce(_c(x), F.lit(0))
-
-
 def flag(cond: Column) -> Column:
     """A non-NULL 0/1 integer: 1 when ``cond`` is true, 0 when false or unknown."""
     return F.when(cond, 1).otherwise(0)

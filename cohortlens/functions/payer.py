@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.config import COMMERCIAL_PLANS, PAYER_ORDER
+from cohortlens.config import COMMERCIAL_PLANS
 
 NOT_ENROLLED = "Not Enrolled"
 
@@ -26,9 +26,3 @@ def submitter_bucket(medicaid_plan: str | Column, commercial_plan: str | Column)
     return (F.when(F.coalesce(md == "MD", F.lit(False)), "Medicaid")
              .when(F.coalesce(cm == "C", F.lit(False)), "Commercial")
              .otherwise("Other"))
-
-
-def payer_rank(ins: str | Column) -> Column:
-    """Sort rank of a payer label in display order (Medicaid, Commercial, Other, Total)."""
-    col = F.col(ins) if isinstance(ins, str) else ins
-    return F.array_position(F.array(*[F.lit(x) for x in PAYER_ORDER]), col)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import StudyConfig
-from cohortlens.functions.dates import index_start, month_index
+from cohortlens.functions.dates import index_start, month_end, month_index
 from cohortlens.functions.numeric import flag
 from cohortlens.functions.payer import NOT_ENROLLED, payer_bucket
 from cohortlens.operators.intervals import pick_best
@@ -54,7 +54,7 @@ def enrollment_segments(months: DataFrame, members: DataFrame | None = None, ear
         F.sum("_rows").cast("long").alias("n_months"), F.min("_min_age").alias("min_age_in_seg"))
     return seg.select("pers_id", "plan", "seg_id",
                       index_start("_first").alias("seg_start"),
-                      F.last_day(index_start("_last")).alias("seg_end"),
+                      month_end(index_start("_last")).alias("seg_end"),
                       "n_months", F.col("min_age_in_seg").cast("int").alias("min_age_in_seg"))
 
 

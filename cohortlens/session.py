@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC dates, adaptive execution with skew-join
 # splitting and partition coalescing to the advisory size (many small report
-# stages would otherwise run as many tiny tasks), runtime bloom filters (claim
-# lines are pruned to cohort members before they are shuffled), streaming
+# stages would otherwise run as many tiny tasks), runtime bloom filters where
+# Spark finds one side of a join small enough to build them from, streaming
 # state kept in RocksDB (the whole-stream de-duplication state grows with the
 # data, so it must not live on the JVM heap), and no web UI.
 RECOMMENDED_CONF = {

@@ -34,11 +34,6 @@ def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.Struct
     return check_key(spark.createDataFrame(list(rows), schema), key)
 
 
-def int_range(spark: SparkSession, name: str, first: int, last: int) -> DataFrame:
-    """One integer column ``name`` with ``first``..``last`` inclusive."""
-    return spark.range(first, last + 1).select(F.col("id").cast("int").alias(name))
-
-
 def parameter_grid(spark: SparkSession, **axes: Sequence[int]) -> DataFrame:
     """Every combination of the given integer axes, one column per axis."""
     cols: list[Column] = []
