@@ -40,7 +40,8 @@ def cut_words(texts: pa.Array) -> Words:
     held = texts.buffers()[2]
     data = np.frombuffer(held, np.uint8)[offsets[0]:offsets[-1]] if held else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = (data - np.uint8(9)) < 5
+    space |= data == 32
     for first in {c[0] for c in WIDE}:
         at = np.flatnonzero(data == first)
         for c in (c for c in WIDE if c[0] == first) if len(at) else ():
@@ -58,6 +59,16 @@ def cut_words(texts: pa.Array) -> Words:
     return Words(coded.indices.to_numpy(), np.searchsorted(starts, offsets), coded.dictionary)
 
 
+def block_words(part: pa.RecordBatch, text: str, limit: int = 4 << 20) -> Words:
+    """The words of a block, cut about ``limit`` bytes of text at a time to keep little in memory at once."""
+    cut = [cut_words(some.column(text)) for some in slices(iter([part]), text, limit)]
+    if len(cut) < 2:
+        return cut[0] if cut else cut_words(part.column(text))
+    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(pa.array(w.codes, pa.int32()), w.distinct) for w in cut]).unify_dictionaries()
+    sizes = np.concatenate([np.diff(w.bounds) for w in cut])
+    return Words(np.concatenate([c.indices.to_numpy() for c in coded.chunks]), np.concatenate([[0], np.cumsum(sizes)]), coded.chunk(0).dictionary)
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Small non-negative numbers as compressed planes of bytes."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
@@ -103,7 +114,7 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     def words_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, block_bytes):
-            words = cut_words(part.column(text))
+            words = block_words(part, text)
             bucket = (hash_words(words.distinct) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
@@ -137,30 +148,33 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     def texts_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, block_bytes):
-            words = cut_words(part.column(text))
+            words = block_words(part, text)
             keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(key))
             yield pa.RecordBatch.from_arrays([pa.array([identity(part, key, words)]), keys, pa.array([squeeze(np.diff(words.bounds))], pa.binary()),
                                               pa.array([squeeze(words.codes)], pa.binary())], ["block", "keys", "sizes", "codes"])
 
     def put_back(blocks: pa.Table, known: pa.Table) -> pa.Table:
-        read = lambda name: np.concatenate([np.zeros(0, np.uint32), *(expand(x) for x in known.column(name).to_pylist())]).astype(np.int64)
-        codes, counts, ids, pieces, out = read("codes"), read("counts"), read("ids"), pieces_of(tokenizer), []
-        size, first = np.full(int(codes.max(initial=-1)) + 1, -1), np.zeros(int(codes.max(initial=-1)) + 1, np.int64)
+        read = lambda name: np.concatenate([np.zeros(0, "<u4"), *(expand(x) for x in known.column(name).to_pylist())])
+        codes, counts, ids, pieces, out = read("codes"), read("counts").astype(np.int64), read("ids"), pieces_of(tokenizer), []
+        size, first = np.full(int(codes.max(initial=0)) + 1, -1), np.zeros(int(codes.max(initial=0)) + 1, np.int64)
         size[codes], first[codes] = counts, np.cumsum(counts) - counts
         for keys, sizes, where in zip(blocks.column("keys"), blocks.column("sizes"), blocks.column("codes"), strict=True):
-            where, lengths = expand(where.as_py()).astype(np.int64), expand(sizes.as_py()).astype(np.int64)
-            if len(where) and (where.max() >= len(size) or (size[where] < 0).any()):
-                raise RuntimeError("the documents changed, or came in another order, between two reads")
-            stream = ids[spread(first[where], size[where])].astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(size[where])])[np.concatenate([[0], np.cumsum(lengths)])]
-            decoded = pieces.take(pa.array(stream))
-            at = np.frombuffer(decoded.buffers()[1], np.int64)[:len(stream) + 1][ends] if len(stream) else np.zeros(len(ends), np.int64)
-            data = decoded.buffers()[2] if len(stream) else pa.py_buffer(b"")
-            out.append(pa.table([
-                keys.values, pa.array(np.diff(ends)),
-                pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(stream)]),
-                pa.Array.from_buffers(pa.string(), len(lengths), [None, pa.py_buffer(at.astype(np.int32)), data])],
-                [key, "n_tokens", "ids", "decoded"]))
+            where, bounds = expand(where.as_py()), np.concatenate([[0], np.cumsum(expand(sizes.as_py()), dtype=np.int64)])
+            cuts = [0, *(np.flatnonzero(np.diff(bounds[1:] >> 19)) + 1).tolist(), len(bounds) - 1]  # about half a million words at a time
+            for i, j in zip(cuts, cuts[1:], strict=False):
+                some = where[bounds[i]:bounds[j]]
+                if len(some) and (some.max() >= len(size) or (size[some] < 0).any()):
+                    raise RuntimeError("the documents changed, or came in another order, between two reads")
+                stream = ids[spread(first[some], size[some])]
+                ends = np.concatenate([[0], np.cumsum(size[some])])[bounds[i:j + 1] - bounds[i]]
+                decoded = pieces.take(pa.array(stream))
+                at = np.frombuffer(decoded.buffers()[1], np.int64)[:len(stream) + 1][ends] if len(stream) else np.zeros(len(ends), np.int64)
+                data = decoded.buffers()[2] if len(stream) else pa.py_buffer(b"")
+                out.append(pa.table([
+                    keys.values.slice(i, j - i), pa.array(np.diff(ends)),
+                    pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(stream)]),
+                    pa.Array.from_buffers(pa.string(), j - i, [None, pa.py_buffer(at.astype(np.int32)), data])],
+                    [key, "n_tokens", "ids", "decoded"]))
         return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.string())], [key, "n_tokens", "ids", "decoded"])
 
     kind = docs.schema[key].dataType

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm.packing import best_fit, pack, token_pieces
 from cohortlens.llm.token_counts import length_histogram, token_lengths
-from cohortlens.llm.word_table import encode
+from cohortlens.llm.word_table import block_words, cut_words, encode
 
 
 def ids(data):
@@ -27,6 +28,13 @@ def test_round_trip(spark, odd, vocabulary):
     assert encode(odd.limit(0), vocabulary("byte_bpe_50k.json")).count() == 0
 
 
+def test_blocks_are_cut_a_slice_at_a_time():
+    part = pa.record_batch({"text": pa.array(["a b  c", None, "", "b\u3000a a", " b", "c b a"] * 3)})
+    whole, cut = cut_words(part.column("text")), block_words(part, "text", limit=7)
+    assert whole.bounds.tolist() == cut.bounds.tolist()
+    assert whole.distinct.take(pa.array(whole.codes)).equals(cut.distinct.take(pa.array(cut.codes)))
+
+
 def test_packed_pieces(spark, odd, vocabulary):
     library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     pieces = token_pieces(odd.where("doc_id != 3"), vocabulary("word_bpe_49k.json"), end_id=1, capacity=256)
