@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,18 +112,27 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     """
     buckets = count_blocks(docs, text)
 
-    def words_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text, block_bytes):
-            words = block_words(part, text)
-            bucket = (hash_words(words.distinct) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-            stops = np.append(heads, len(order))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[order[heads]], pa.int32()), pa.array([identity(part, key, words)] * len(heads), pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(stops, pa.int32()), words.distinct.take(pa.array(order))),
-                 pa.array([squeeze(order[i:j]) for i, j in zip(stops, stops[1:], strict=False)], pa.binary())],
-                ["bucket", "block", "words", "codes"])
+    def each_block(make: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable:
+        """Apply ``make`` block by block and give memory back in between, as idle workers keep what they hold."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches, text, block_bytes):
+                yield make(part)
+                pa.default_memory_pool().release_unused()
+
+        return run
+
+    def words_out(part: pa.RecordBatch) -> pa.RecordBatch:
+        words = block_words(part, text)
+        bucket = (hash_words(words.distinct) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        heads = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        stops = np.append(heads, len(order))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[order[heads]], pa.int32()), pa.array([identity(part, key, words)] * len(heads), pa.int64()),
+             pa.ListArray.from_arrays(pa.array(stops, pa.int32()), words.distinct.take(pa.array(order))),
+             pa.array([squeeze(order[i:j]) for i, j in zip(stops, stops[1:], strict=False)], pa.binary())],
+            ["bucket", "block", "words", "codes"])
 
     def encode_once(table: pa.Table) -> pa.Table:
         from tokenizers import Tokenizer
@@ -134,10 +143,11 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         library = Tokenizer.from_file(tokenizer)
         library.no_truncation()
         library.no_padding()
-        for at in range(0, len(coded.dictionary), 20_000):
-            for found in library.encode_batch_fast(coded.dictionary.slice(at, 20_000).to_pylist(), add_special_tokens=False):
+        for at in range(0, len(coded.dictionary), 5_000):
+            for found in library.encode_batch_fast(coded.dictionary.slice(at, 5_000).to_pylist(), add_special_tokens=False):
                 counts.append(len(found.ids))
                 ids += found.ids
+        pa.default_memory_pool().release_unused()
         ids, counts, codes = np.array(ids, np.uint32), np.array(counts, np.int64), coded.indices.to_numpy()
         first, out = np.cumsum(counts) - counts, []
         bounds = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy())])
@@ -146,12 +156,11 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         return pa.table({"block": table.column("block"), "codes": table.column("codes"), "counts": pa.array([o[0] for o in out], pa.binary()),
                          "ids": pa.array([o[1] for o in out], pa.binary())})
 
-    def texts_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text, block_bytes):
-            words = block_words(part, text)
-            keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(key))
-            yield pa.RecordBatch.from_arrays([pa.array([identity(part, key, words)]), keys, pa.array([squeeze(np.diff(words.bounds))], pa.binary()),
-                                              pa.array([squeeze(words.codes)], pa.binary())], ["block", "keys", "sizes", "codes"])
+    def texts_out(part: pa.RecordBatch) -> pa.RecordBatch:
+        words = block_words(part, text)
+        keys = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(key))
+        return pa.RecordBatch.from_arrays([pa.array([identity(part, key, words)]), keys, pa.array([squeeze(np.diff(words.bounds))], pa.binary()),
+                                           pa.array([squeeze(words.codes)], pa.binary())], ["block", "keys", "sizes", "codes"])
 
     def put_back(blocks: pa.Table, known: pa.Table) -> pa.Table:
         read = lambda name: np.concatenate([np.zeros(0, "<u4"), *(expand(x) for x in known.column(name).to_pylist())])
@@ -178,9 +187,9 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.string())], [key, "n_tokens", "ids", "decoded"])
 
     kind = docs.schema[key].dataType
-    told = docs.select(key, text).mapInArrow(words_out, "bucket int, block long, words array<string>, codes binary") \
+    told = docs.select(key, text).mapInArrow(each_block(words_out), "bucket int, block long, words array<string>, codes binary") \
         .groupBy("bucket").applyInArrow(encode_once, "block long, codes binary, counts binary, ids binary")
-    blocks = docs.select(key, text).mapInArrow(texts_out, T.StructType([
+    blocks = docs.select(key, text).mapInArrow(each_block(texts_out), T.StructType([
         T.StructField("block", T.LongType()), T.StructField("keys", T.ArrayType(kind)), T.StructField("sizes", T.BinaryType()),
         T.StructField("codes", T.BinaryType())]))
     added = T._parse_datatype_string("n_tokens long, ids binary, decoded string").fields
