@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +91,22 @@ def identity(part: pa.RecordBatch, key: str, words: Words) -> int:
     return int.from_bytes(seen.digest(), "little", signed=True)
 
 
+@lru_cache(1)
+def load_tokenizer(path: str):
+    """The tokenizer in a file, without truncation and padding.
+
+    A worker process loads it once: the library keeps a cache for every
+    tokenizer ever loaded, so that one per group would fill the memory.
+    """
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    return library
+
+
+@lru_cache(1)
 def pieces_of(path: str) -> pa.Array:
     """The bytes of every id of a byte-level vocabulary."""
     with open(path, encoding="utf-8") as f:
@@ -135,14 +152,10 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
             ["bucket", "block", "words", "codes"])
 
     def encode_once(table: pa.Table) -> pa.Table:
-        from tokenizers import Tokenizer
-
         lists = one_array(table.column("words"))
         coded = lists.flatten().dictionary_encode()
         ids, counts = [], []
-        library = Tokenizer.from_file(tokenizer)
-        library.no_truncation()
-        library.no_padding()
+        library = load_tokenizer(tokenizer)
         for at in range(0, len(coded.dictionary), 5_000):
             for found in library.encode_batch_fast(coded.dictionary.slice(at, 5_000).to_pylist(), add_special_tokens=False):
                 counts.append(len(found.ids))
