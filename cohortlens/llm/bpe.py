@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,9 @@ class WordEncoder:
         for i, other in zip(np.flatnonzero(~plain), others, strict=True):
             merged[i] = np.array(other.ids, np.uint32)
         return np.concatenate(merged).astype(np.uint32), np.array([len(x) for x in merged])
+
+
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder for a vocabulary file, loaded once per worker process."""
+    return WordEncoder(path)

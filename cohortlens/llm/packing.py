@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.bpe import WordEncoder
+from cohortlens.llm.bpe import word_encoder
 from cohortlens.llm.tables import stored
 from cohortlens.llm.words import one_array, slices, split_words, spread
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4
     kind = docs.schema[key].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for part in slices(batches, text, 16 << 20):
             words = split_words(part.column(text))
             ids, counts = encoder.encode(words.distinct)
