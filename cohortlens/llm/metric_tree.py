@@ -24,8 +24,12 @@ PAGES = "block int, page int, parent int, radius double, to_parent double, routi
 SLACK = 1e-3  # scores are whole numbers; this covers the rounding of distances
 
 
-def build(ids: np.ndarray, vectors: np.ndarray, leaf: int = 64, fanout: int = 8) -> list[tuple]:
-    """Pages of an M-tree: (page, parent, radius, distance to parent, routing vector, members or None, distances)."""
+def build(ids: np.ndarray, vectors: np.ndarray, leaf: int = 1024, fanout: int = 8) -> list[tuple]:
+    """Pages of an M-tree: (page, parent, radius, distance to parent, routing vector, members or None, distances).
+
+    A page of up to ``leaf`` vectors is searched with one matrix product;
+    visiting smaller pages costs more than their tighter radii save.
+    """
     pages: list[tuple] = []
     todo = [(np.arange(len(ids)), -1, vectors[0])]
     while todo:
@@ -98,7 +102,8 @@ def load(table: pa.Table) -> Tree:
                 [v.reshape(-1, routing.shape[1]) for v in read("vectors")], read("apart"))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 4096, query_rows: int = 16_384) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = 4096, query_rows: int = 16_384,
+          page_rows: int = 1024) -> DataFrame:
     """The ``k`` vectors with the greatest inner product for each query, exactly.
 
     Both tables have ``id`` (long) and ``vector`` (an array of whole numbers
@@ -110,6 +115,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
     with the smallest vector counts.
 
     All blocks meet all groups of queries, each pair in a task of its own.
+    ``page_rows`` bounds the vectors of a leaf page.
     """
     one = lambda df: df.where("id IS NOT NULL AND size(vector) > 0").groupBy("id").agg(F.min("vector").alias("vector"))
     vectors, queries = stored(one(vectors), "vectors"), stored(one(queries), "queries")
@@ -121,7 +127,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
         ids = table.column("id").to_numpy()
         data = np.stack([np.asarray(v.values, np.float64) for v in table.column("vector")])
         rows = []
-        for page, parent, radius, to_parent, routing, members, apart in build(ids, data):
+        for page, parent, radius, to_parent, routing, members, apart in build(ids, data, page_rows):
             held = members if members is not None else np.zeros(0, np.int64)
             rows.append((table.column("block")[0].as_py(), page, parent, radius, to_parent, routing.tobytes(), ids[held].tobytes(),
                          data[held].tobytes(), apart[:len(held)].tobytes()))

@@ -94,7 +94,7 @@ def test_search_matches_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(data)]
     vectors = spark.createDataFrame([*rows, rows[3], (None, [1]), (9000, None), (9001, []), (9002, [1, 2])], "id long, vector array<long>")
     got = {}
-    for r in top_k(vectors, vectors.where("id % 50 = 0")).collect():
+    for r in top_k(vectors, vectors.where("id % 50 = 0"), page_rows=4).collect():
         got.setdefault(r.query_id, {})[r.rank] = (r.id, r.score)
     for q in range(0, 700, 50):
         scores = data @ data[q]
