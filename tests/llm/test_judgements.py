@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language_mixture, toxicity
+from cohortlens.llm import language_mixture, licences, toxicity
 from cohortlens.llm.licences import scan_licences
 from cohortlens.llm.metric_tree import top_k
 from cohortlens.llm.quality_rules import judge
@@ -87,6 +89,39 @@ def test_licences_pass_to_files_below(spark):
     assert scan_licences(files.limit(0)).count() == 0
 
 
+def test_headers_and_whole_licence_texts(spark):
+    texts = {p.stem: p.read_text("utf-8") for p in (Path(__file__).parent / "licence_files").glob("*.txt")}
+    whole = {p.stem: p.read_text("utf-8") for p in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
+    gpl = """it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+    code = "\n\ndef area(width, height):\n    return width * height\n" * 20
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+    commented = lambda t: "\n".join(f"# {line}" for line in t.split("\n")) + code
+    cases = [(texts["mit"], "MIT"), (texts["bsd_2"], "BSD-2-Clause"), (texts["bsd_3"], "BSD-3-Clause"), *((t, name) for name, t in whole.items()),
+             (commented(texts["bsd_3"]), "BSD-3-Clause"), (commented(texts["mit"].replace("MIT License", "")), "MIT"),
+             (commented("This program is free software; you can redistribute it and/or modify\n" + gpl.format(2)), "GPL-2.0-or-later"),
+             (commented("This program is free software: you can redistribute it and/or modify\n" + gpl.format(3)), "GPL-3.0-or-later"),
+             (commented(gpl.format(3).replace("GNU", "GNU Lesser")), "LGPL-3.0-or-later"), (commented(gpl.format(3).replace("GNU", "GNU Affero")), "AGPL-3.0-or-later"),
+             ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License version 2 as\n"
+              " * published by the Free Software Foundation.\n */" + code, "GPL-2.0-only"),
+             (commented(apache), "Apache-2.0"), (apache.replace("\n", " ") + code, "Apache-2.0"), (apache.replace("2.0", "1.1") + code, None),
+             ("MIT License", "MIT"), ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991", "GPL-2.0-only"),
+             ("This program is licensed under the GNU General Public License, version 3.", "GPL-3.0-only"),
+             ("// SPDX-License-Identifier: GPL-2.0+\n" + code, "GPL-2.0-or-later"), ("Licensed under CC BY-NC-SA 4.0.", None),
+             ("The general public may license the software of the foundation. " * 50, None), *((f"{code} {i}", None) for i in range(100))]
+    files = spark.createDataFrame([(i, f"{i}/f", t) for i, (t, _) in enumerate(cases)], "n int, path string, text string")
+    got = {r.n: r.licence for r in scan_licences(files).collect()}
+    assert {i: (got[i], t[:60]) for i, (t, name) in enumerate(cases) if got[i] != name} == {}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.integers(-60, 60, (700, 12))
