@@ -1,8 +1,10 @@
 """Toxicity as an expected severity grade, by cumulative-link ordinal regression on words.
 
 The model is P(grade > k) = sigmoid(w . x - t_k) with one weight per word and
-one threshold per step between grades.  x marks which of the telling words a
-document holds, wherever they stand in it.  Word statistics cover every
+one threshold per step between grades.  x says which of the telling words a
+document holds, wherever they stand in it.  In a text longer than usual, a word
+that other documents hold too counts in full only if it comes up once per usual
+length, as any long text holds some of these words by chance.  Word statistics cover every
 labelled document given; the weights are fitted on a bounded sample of them.
 """
 
@@ -22,20 +24,23 @@ from cohortlens.llm.words import Words, slices, split_words
 
 # Lengths of word beginnings that serve as features, so that inflected and compound forms count too.
 BEGINNINGS = (4, 5, 7)
+# Words in a text of usual length.
+USUAL = 250
 EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”‘’…–—"
 
 
 @dataclass(frozen=True)
 class Model:
-    """Telling words, their weights and the ascending thresholds between grades."""
+    """Telling words, which of them documents that are not toxic hold too, their weights and the ascending thresholds between grades."""
 
     words: list[str]
+    shared: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def above(self, rows: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
+    def above(self, rows: np.ndarray, features: np.ndarray, strengths: np.ndarray, n: int) -> np.ndarray:
         """P(grade > k) for each of ``n`` rows, from the features that the rows hold."""
-        score = np.bincount(rows, self.weights[features], n)
+        score = np.bincount(rows, self.weights[features] * strengths, n)
         return 1 / (1 + np.exp(self.thresholds - score[:, None]))
 
 
@@ -55,25 +60,26 @@ def readings(distinct: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(sizes, size), starts, pa.scalar(None, pa.string()))
 
 
-def present(texts: pa.Array, features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and feature of each feature that a row holds, once however often it occurs; words with features per row."""
+def present(texts: pa.Array, features: pa.Array, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature and strength (up to 1) of each feature that a row holds; different words with features per row."""
     words, width = plain_words(texts), max(len(features), 1)
     pairs, marked = [np.zeros(0, np.int64)], np.zeros(len(words.distinct), bool)
     for kind in readings(words.distinct):
         found = pc.fill_null(pc.index_in(kind, value_set=features, skip_nulls=True), -1).to_numpy(zero_copy_only=False)
         marked |= found >= 0
         at = np.flatnonzero((found >= 0)[words.codes])
-        pairs.append(np.unique(words.rows()[at].astype(np.int64) * width + found[words.codes[at]]))
-    pairs = np.unique(np.concatenate(pairs))
+        pairs.append(words.rows()[at].astype(np.int64) * width + found[words.codes[at]])
+    pairs, often = np.unique(np.concatenate(pairs), return_counts=True)
+    strength = np.where(shared[pairs % width], np.minimum(1, often / np.maximum(1, np.diff(words.bounds) / USUAL)[pairs // width]), 1)
     at = np.flatnonzero(marked[words.codes])
     different = np.unique(words.rows()[at].astype(np.int64) * max(len(marked), 1) + words.codes[at]) // max(len(marked), 1)
-    return pairs // width, pairs % width, np.bincount(different, minlength=len(words.bounds) - 1)
+    return pairs // width, pairs % width, strength, np.bincount(different, minlength=len(words.bounds) - 1)
 
 
-def telling_words(labelled: DataFrame, toxic: str, text: str = "text", least: int = 5, n_words: int = 500) -> list[str]:
+def telling_words(labelled: DataFrame, toxic: str, text: str = "text", least: int = 5, n_words: int = 500) -> list[tuple[str, bool]]:
     """The words and beginnings whose presence speaks most for a toxic document, by likelihood ratio.
 
-    Every labelled document counts.  A feature must occur in ``least`` toxic
+    Each comes with whether documents that are not toxic hold it too.  Every labelled document counts.  A feature must occur in ``least`` toxic
     documents and be at least three times as common in toxic ones as in others.
     """
 
@@ -99,7 +105,7 @@ def telling_words(labelled: DataFrame, toxic: str, text: str = "text", least: in
         .where((F.length("word") > 1) & (F.col("a") >= least) & (F.col("a") * good >= 3 * F.col("b") * bad))
     rate = (F.col("a") + F.col("b")) / (bad + good)
     gain = F.col("a") * F.log(F.col("a") / bad / rate) + F.when(F.col("b") > 0, F.col("b") * F.log(F.col("b") / good / rate)).otherwise(0)
-    return [r.word for r in rows.orderBy(gain.desc(), "word").select("word").limit(n_words).collect()]
+    return [(r.word, r.b > 0) for r in rows.orderBy(gain.desc(), "word").select("word", "b").limit(n_words).collect()]
 
 
 def fit(labelled: DataFrame, toxic: str = "toxic", text: str = "text", n_grades: int = 4, max_sample: int = 20_000,
@@ -114,28 +120,31 @@ def fit(labelled: DataFrame, toxic: str = "toxic", text: str = "text", n_grades:
     other labels, the model calls nothing toxic.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull()).select(text, toxic)
-    words = telling_words(labelled, toxic, text)
+    telling = telling_words(labelled, toxic, text)
+    words, shared = [w for w, _ in telling], np.array([b for _, b in telling], bool)
     known = pa.array(words, pa.string())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 16 << 20):
-            row, feature, marked = present(part.column(text), known)
-            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.num_rows))])
-            yield pa.RecordBatch.from_arrays([part.column(toxic), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(feature, pa.int32())),
-                                              pa.array(marked)], ["toxic", "features", "marked"])
+            row, feature, strength, marked = present(part.column(text), known, shared)
+            ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.num_rows))]), pa.int32())
+            lists = (pa.ListArray.from_arrays(ends, x) for x in (pa.array(feature, pa.int32()), pa.array(strength)))
+            yield pa.RecordBatch.from_arrays([part.column(toxic), *lists, pa.array(marked)], ["toxic", "features", "strengths", "marked"])
 
     n = labelled.count()
     some = labelled if n <= max_sample else labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int((1 << 20) * 0.95 * max_sample / n))
-    sample = some.mapInArrow(encode, "toxic boolean, features array<int>, marked long").limit(max_sample).collect()
+    sample = some.mapInArrow(encode, "toxic boolean, features array<int>, strengths array<double>, marked long").limit(max_sample).collect()
     held = [np.array(r.features, np.int64) for r in sample]
     grade = np.array([r.toxic * min(max(r.marked, 1), n_grades - 1) for r in sample], np.int64)
     if not grade.any() or grade.all() or not words:
-        return Model([], np.zeros(0), np.full(n_grades - 1, 9.0))
+        return Model([], np.zeros(0, bool), np.zeros(0), np.full(n_grades - 1, 9.0))
     rows = np.repeat(np.arange(len(held)), [len(f) for f in held])
-    return descend(words, rows, np.concatenate(held), grade, n_grades, l2, steps)
+    strengths = np.concatenate([np.array(r.strengths, float) for r in sample])
+    return descend(words, shared, rows, np.concatenate(held), strengths, grade, n_grades, l2, steps)
 
 
-def descend(words: list[str], rows: np.ndarray, features: np.ndarray, grade: np.ndarray, n_grades: int, l2: float, steps: int) -> Model:
+def descend(words: list[str], shared: np.ndarray, rows: np.ndarray, features: np.ndarray, strengths: np.ndarray, grade: np.ndarray,
+            n_grades: int, l2: float, steps: int) -> Model:
     """Maximise the likelihood with adaptive gradient steps; threshold gaps stay positive as exponentials."""
     n, at = len(grade), np.arange(len(grade))
     x = np.concatenate([np.zeros(len(words)), [2.0], np.zeros(n_grades - 2)])
@@ -143,7 +152,7 @@ def descend(words: list[str], rows: np.ndarray, features: np.ndarray, grade: np.
     for step in range(1, steps + 1):
         w, gaps = x[:len(words)], np.exp(x[len(words) + 1:])
         t = x[len(words)] + np.concatenate([[0], np.cumsum(gaps)])
-        score = np.bincount(rows, w[features], n)
+        score = np.bincount(rows, w[features] * strengths, n)
         above = 1 / (1 + np.exp(np.clip(t - score[:, None], -40, 40)))
         edge = np.concatenate([np.ones((n, 1)), above, np.zeros((n, 1))], axis=1)
         slope = edge * (1 - edge)
@@ -153,10 +162,10 @@ def descend(words: list[str], rows: np.ndarray, features: np.ndarray, grade: np.
         by_t[at, grade] -= slope[at, grade] / p
         by_t[at, grade + 1] += slope[at, grade + 1] / p
         dt = by_t[:, 1:-1].sum(0)
-        g = np.concatenate([np.bincount(features, by_score[rows], len(words)) - l2 * w, [dt.sum()], np.cumsum(dt[::-1])[::-1][1:] * gaps]) / n
+        g = np.concatenate([np.bincount(features, by_score[rows] * strengths, len(words)) - l2 * w, [dt.sum()], np.cumsum(dt[::-1])[::-1][1:] * gaps]) / n
         mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
         x += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-    return Model(words, x[:len(words)], x[len(words)] + np.concatenate([[0], np.cumsum(np.exp(x[len(words) + 1:]))]))
+    return Model(words, shared, x[:len(words)], x[len(words)] + np.concatenate([[0], np.cumsum(np.exp(x[len(words) + 1:]))]))
 
 
 def severity(docs: DataFrame, model: Model, text: str = "text", cutoff: float = 0.5, keep_text: bool = True) -> DataFrame:
@@ -171,8 +180,8 @@ def severity(docs: DataFrame, model: Model, text: str = "text", cutoff: float =
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 16 << 20):
-            row, feature, _ = present(part.column(text), known)
-            above = model.above(row, feature, part.num_rows)
+            row, feature, strength, _ = present(part.column(text), known, model.shared)
+            above = model.above(row, feature, strength, part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(f.name) for f in fields), pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= cutoff)],
                 [*(f.name for f in fields), "severity", "p_toxic", "toxic"])

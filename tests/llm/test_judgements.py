@@ -50,6 +50,23 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert rates[True] > 0.9 and rates[False] < 0.01
 
 
+def test_toxicity_does_not_grow_with_length(spark, data_root):
+    rows = labelled(spark, data_root)
+    model = toxicity.fit(rows.where("doc_id % 3 != 1"), toxic="is_toxic")
+    held_out = rows.where("doc_id % 3 = 1").select("doc_id", "lang", "is_toxic", "text").orderBy("doc_id").collect()
+    long = []  # made-up long documents: clean ones of a language joined
+    for lang in ("en", "de", "fr", "es"):
+        texts = [r.text for r in held_out if r.lang == lang and not r.is_toxic and r.text]
+        for size in (100_000, 500_000):
+            for start in range(0, 40, 10):
+                text = "\n".join(texts[start:] + texts[:start])
+                long.append((lang, (text * (size // len(text) + 1))[:size], False))
+    insults = next(r.text for r in held_out if r.lang == "en" and r.is_toxic and "stupid" in r.text and "idiot" in r.text and "moron" in r.text)
+    long.append(("en", long[0][1] + "\n" + insults, True))
+    got = toxicity.severity(spark.createDataFrame(long, "lang string, text string, expected boolean"), model)
+    assert got.where("toxic != expected").count() == 0
+
+
 def test_toxicity_of_odd_rows_and_without_examples(odd):
     model = toxicity.fit(odd.withColumn("is_toxic", F.lit(False)), toxic="is_toxic")
     got = toxicity.severity(odd, model).collect()
