@@ -269,17 +269,20 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     A file's own notice comes first.  Directories pass on the licence of their
     licence file (LICENSE, COPYING or NOTICE, with any ending); of several, the
-    best score, then the first name counts.  Null texts have no notice; null
+    best score, then the first name counts.  The top directory is empty for
+    relative paths and ``/`` for absolute ones.  Null texts have no notice; null
     paths inherit nothing.
     """
     files = files.drop("licence", "score", "origin", "licence_dir", "_dir")
     seen = stored(match_notices(files, templates, standard_passages() if passages is None else passages, path, text, least)
-                  .withColumn("_dir", F.regexp_extract(path, r"^(.*)/[^/]*$", 1)), "notices")
+                  .withColumn("_dir", F.when(F.col(path).rlike("^/[^/]*$"), "/").otherwise(F.regexp_extract(path, r"^(.*)/[^/]*$", 1))), "notices")
     given = seen.where(F.col("licence").isNotNull() & F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE)) \
         .groupBy(F.col("_dir").alias("licence_dir")).agg(F.min_by("licence", F.struct(-F.col("score"), "licence")).alias("passed"))
     steps = F.split("_dir", "/")
+    top = F.array(F.when(F.col("_dir").startswith("/"), "/").otherwise(""))
+    below = F.filter(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/")), lambda d: d != "")
     above = seen.where("_dir IS NOT NULL").select("_dir").distinct() \
-        .select("_dir", F.explode(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))).alias("licence_dir"))
+        .select("_dir", F.explode(F.array_union(top, below)).alias("licence_dir"))
     nearest = stored(above.join(given, "licence_dir").groupBy("_dir").agg(F.max_by(F.struct("licence_dir", "passed"), F.length("licence_dir")).alias("up")),
                      "directories")
     own = F.col("licence").isNotNull()

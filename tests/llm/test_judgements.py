@@ -106,6 +106,13 @@ def test_licences_pass_to_files_below(spark):
     assert scan_licences(files.limit(0)).count() == 0
 
 
+def test_licence_at_the_top_of_a_tree(spark):
+    files = spark.createDataFrame([("LICENSE", "MIT License"), ("src/x.py", "code"), ("src/a/y.py", "code"), ("z.py", "code"), ("/abs/w.py", "code"),
+                                   ("/COPYING", "ISC License")], "path string, text string")
+    got = {r.path: (r.licence, r.licence_dir) for r in scan_licences(files).collect()}
+    assert got["src/x.py"] == got["src/a/y.py"] == got["z.py"] == ("MIT", "") and got["/abs/w.py"] == ("ISC", "/")
+
+
 def test_headers_and_whole_licence_texts(spark):
     texts = {p.stem: p.read_text("utf-8") for p in (Path(__file__).parent / "licence_files").glob("*.txt")}
     whole = {p.stem: p.read_text("utf-8") for p in (Path(licences.__file__).parent / "licence_texts").glob("*.txt")}
