@@ -105,7 +105,7 @@ def band_keys(values: np.ndarray, s: Settings) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, s: Settings, key: str, text: str) -> DataFrame:
-    """Per row: the key, a 128-bit fingerprint of its n-gram set (null without words) and its band keys."""
+    """Per row: the key, a 128-bit fingerprint of its n-gram set (null without words), its band keys and the size of the set."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
@@ -119,10 +119,10 @@ def profiles(docs: DataFrame, s: Settings, key: str, text: str) -> DataFrame:
                 keys = band_keys(signatures(grams, np.append(bounds[:-1][some], bounds[-1]), s.bands * s.band_rows), s)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * s.bands, pa.int32()), pa.array(keys.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(key), *(pa.array(fingerprint(grams, bounds, i)[some]).take(place) for i in (1, 2)), lists.take(place)],
-                [key, "f1", "f2", "bands"])
+                [part.column(key), *(pa.array(fingerprint(grams, bounds, i)[some]).take(place) for i in (1, 2)), lists.take(place), pa.array(np.diff(bounds))],
+                [key, "f1", "f2", "bands", "n_grams"])
 
-    fields = T._parse_datatype_string("f1 long, f2 long, bands array<long>").fields
+    fields = T._parse_datatype_string("f1 long, f2 long, bands array<long>, n_grams long").fields
     return docs.select(key, text).mapInArrow(profile, T.StructType([docs.schema[key], *fields]))
 
 
@@ -190,11 +190,20 @@ def forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def task_groups(visits: DataFrame, limit: int = 16 << 20) -> int:
+    """Into how many groups to deal the cells, so that the n-gram sets sent to one take about ``limit`` bytes.
+
+    A representative in large buckets visits many cells and takes its set to each.
+    """
+    sent = visits.agg(F.sum(F.size("cells") * (8 * F.col("n_grams") + 64))).first()[0] or 0
+    return max(64, -(-sent // limit))
+
+
 def find_links(docs: DataFrame, classes: DataFrame, s: Settings, key: str, text: str) -> DataFrame:
     """Rows (``rep``, ``root``, ``texts``, ``docs``): spanning links and numbers of linked classes and documents."""
     cells = candidate_cells(classes, s)
     visits = stored(cells.groupBy("rep").agg(F.collect_list(F.struct("cell", "band", "half")).alias("cells"))
-                    .join(classes.select("rep", "copies", "f1"), "rep"), "visits")
+                    .join(classes.select("rep", "copies", "f1", "n_grams"), "rep"), "visits")
     # The candidates grow with the corpus, so they are never broadcast.
     reps = visits.hint("merge").join(docs.select(F.col(key).alias("rep"), F.col(text).alias("text")).where(F.col("rep").isNotNull()), "rep") \
         .select("rep", "copies", "f1", "cells", "text")
@@ -233,7 +242,7 @@ def find_links(docs: DataFrame, classes: DataFrame, s: Settings, key: str, text:
         keep = texts > 0
         return pa.table({"rep": rep[keep], "root": rep[root[keep]], "texts": texts[keep], "docs": linked[keep]})
 
-    groups = max(64, -(-visits.count() // 1000))
+    groups = task_groups(visits)
     return reps.mapInArrow(unfold, "rep long, copies long, cell long, band int, half int, grams binary") \
         .withColumn("_group", F.pmod(F.xxhash64("cell"), F.lit(groups))).groupBy("_group") \
         .applyInArrow(lambda t: meet(t.drop_columns(["_group"])), "rep long, root long, texts long, docs long")
@@ -253,14 +262,15 @@ def near_duplicates(docs: DataFrame, s: Settings = Settings(), key: str = "doc_i
     with a null key get a null class and no links and link to nothing; of rows that share a
     key, the one with the smallest fingerprint stands for all.
     """
-    found = profiles(docs, s, key, text).groupBy(key).agg(F.min(F.struct("f1", "f2", "bands")).alias("p"))
+    found = profiles(docs, s, key, text).groupBy(key).agg(F.min(F.struct("f1", "f2", "bands", "n_grams")).alias("p"))
     found = stored(found.select(F.col(key).cast("long").alias("id"), "p.*"), "profiles")
     usable = found.where("id IS NOT NULL AND f1 IS NOT NULL")
-    classes = stored(usable.groupBy("f1", "f2").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "classes")
+    classes = stored(usable.groupBy("f1", "f2").agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands"),
+                                                       F.first("n_grams").alias("n_grams")), "classes")
     links = stored(find_links(docs, classes, s, key, text), "pairs")
     roots = components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("rep").agg(F.sum("texts").alias("texts"), F.sum("docs").alias("linked"))
-    known = stored(classes.drop("bands").join(counts, "rep", "left").join(roots.withColumnRenamed("node", "rep"), "rep", "left"), "known")
+    known = stored(classes.drop("bands", "n_grams").join(counts, "rep", "left").join(roots.withColumnRenamed("node", "rep"), "rep", "left"), "known")
     return found.select("id", "f1", "f2").join(known, ["f1", "f2"], "left").select(
         F.col("id").alias(key), F.coalesce("root", "rep", "id").alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from cohortlens.llm.near_duplicates import near_duplicates
+from cohortlens.llm.near_duplicates import near_duplicates, task_groups
 from cohortlens.llm.repeated_passages import remove_repeated
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,3 +83,9 @@ def test_links_of_odd_rows(spark, odd):
     assert got[0].n_links == got[1].n_links == got[2].n_links == 0
     assert got[None].class_id is None and got[None].n_links == 0
     assert near_duplicates(odd.limit(0)).count() == 0
+
+
+def test_groups_follow_the_size_of_what_is_sent(spark):
+    visits = spark.range(1000).selectExpr("id AS rep", "sequence(1, 2000) AS cells", "300L AS n_grams")
+    assert 1000 * 2000 * 300 * 8 / task_groups(visits) < 32 << 20
+    assert task_groups(visits.limit(0)) == 64
