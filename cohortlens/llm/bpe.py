@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+from cohortlens.llm.worker import kept
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 END = "\x00"
@@ -78,7 +79,6 @@ class WordEncoder:
         return np.concatenate(merged).astype(np.uint32), np.array([len(x) for x in merged])
 
 
-@lru_cache(1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder for a vocabulary file, loaded once per worker process."""
-    return WordEncoder(path)
+    return kept("word encoder", path, WordEncoder)

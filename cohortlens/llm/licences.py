@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, unused
 from cohortlens.llm.toxicity import EDGES
 from cohortlens.llm.words import Words, one_array, slices, split_words
 
@@ -167,22 +167,31 @@ class PassageFinder:
                     yield row, number, score
 
     def likeness(self, codes: np.ndarray, term: np.ndarray, number: int) -> float:
-        """The cosine of the passage and the run of words most like it, or 0."""
+        """The cosine of the passage and the first good run of words, most common weight first, or 0.
+
+        Only the best start of every stretch of half the passage's length is
+        looked at, once, so the time grows with the length of the text.
+        """
         (vector, norm, full), size = self.vectors[number], int(self.sizes[number])
-        sums = np.concatenate([[0], np.cumsum((vector * self.idf)[term])])
-        starts = max(len(codes) - size, 0) + 1
-        common = sums[np.minimum(np.arange(starts) + size, len(codes))] - sums[:starts]
-        while True:
-            at = int(common.argmax())
+        starts = np.arange(max(len(codes) - size, 0) + 1)
+        within = lambda values, reach: np.concatenate([[0], np.cumsum(values)])[np.minimum(starts + reach, len(codes))] - np.concatenate([[0], np.cumsum(values)])[starts]
+        common = within((vector * self.idf)[term], size)
+        stretch = max(size // 2, 1)
+        padded = np.concatenate([common, np.full(-len(common) % stretch, -1.0)]).reshape(-1, stretch)
+        peaks = padded.argmax(1) + np.arange(len(padded)) * stretch
+        peaks = peaks[common[peaks] >= full / 2]
+        for needed in self.needs[number]:
+            peaks = peaks[within(term == needed, size)[peaks] > 0]
+        for barred in self.bars[number]:
+            peaks = peaks[within(term == barred, size + 15)[peaks] == 0]
+        for at in peaks[np.argsort(-common[peaks], kind="stable")].tolist():
             _, first, often = np.unique(codes[at:at + size], return_index=True, return_counts=True)
             inside = term[at:at + size][first]
             weight = (1 + np.log(often)) * self.idf[inside]
             score = float((weight * vector[inside]).sum() / norm / np.sqrt((weight ** 2).sum()))
-            if score >= self.least and np.isin(self.needs[number], inside).all() and not np.isin(self.bars[number], term[at:at + size + 15]).any():
+            if score >= self.least:
                 return score
-            common[max(at - size // 2, 0):at + size // 2 + 1] = -1
-            if common.max() < full / 2:
-                return 0.0
+        return 0.0
 
 
 def match_notices(files: DataFrame, templates: list[tuple[str, str]], passages: list[Passage], path: str, text: str, least: float) -> DataFrame:
@@ -273,21 +282,22 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     relative paths and ``/`` for absolute ones.  Null texts have no notice; null
     paths inherit nothing.
     """
-    files = files.drop("licence", "score", "origin", "licence_dir", "_dir")
+    files = files.drop("licence", "score", "origin", "licence_dir")
+    own_dir, up = unused(files, "dir", "up")
     seen = stored(match_notices(files, templates, standard_passages() if passages is None else passages, path, text, least)
-                  .withColumn("_dir", F.when(F.col(path).rlike("^/[^/]*$"), "/").otherwise(F.regexp_extract(path, r"^(.*)/[^/]*$", 1))), "notices")
+                  .withColumn(own_dir, F.when(F.col(path).rlike("^/[^/]*$"), "/").otherwise(F.regexp_extract(path, r"^(.*)/[^/]*$", 1))), "notices")
     given = seen.where(F.col("licence").isNotNull() & F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE)) \
-        .groupBy(F.col("_dir").alias("licence_dir")).agg(F.min_by("licence", F.struct(-F.col("score"), "licence")).alias("passed"))
-    steps = F.split("_dir", "/")
-    top = F.array(F.when(F.col("_dir").startswith("/"), "/").otherwise(""))
+        .groupBy(F.col(own_dir).alias("licence_dir")).agg(F.min_by("licence", F.struct(-F.col("score"), "licence")).alias("passed"))
+    steps = F.split(own_dir, "/")
+    top = F.array(F.when(F.col(own_dir).startswith("/"), "/").otherwise(""))
     below = F.filter(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/")), lambda d: d != "")
-    above = seen.where("_dir IS NOT NULL").select("_dir").distinct() \
-        .select("_dir", F.explode(F.array_union(top, below)).alias("licence_dir"))
-    nearest = stored(above.join(given, "licence_dir").groupBy("_dir").agg(F.max_by(F.struct("licence_dir", "passed"), F.length("licence_dir")).alias("up")),
+    above = seen.where(F.col(own_dir).isNotNull()).select(own_dir).distinct() \
+        .select(own_dir, F.explode(F.array_union(top, below)).alias("licence_dir"))
+    nearest = stored(above.join(given, "licence_dir").groupBy(own_dir).agg(F.max_by(F.struct("licence_dir", "passed"), F.length("licence_dir")).alias(up)),
                      "directories")
     own = F.col("licence").isNotNull()
-    return seen.join(nearest, "_dir", "left").select(
-        *[c for c in seen.columns if c not in ("licence", "_dir")],
-        F.coalesce("licence", "up.passed").alias("licence"),
-        F.when(own, "notice").when(F.col("up").isNotNull(), "directory").alias("origin"),
-        F.when(own, F.col("_dir")).otherwise(F.col("up.licence_dir")).alias("licence_dir"))
+    return seen.join(nearest, own_dir, "left").select(
+        *[c for c in seen.columns if c not in ("licence", own_dir)],
+        F.coalesce("licence", f"{up}.passed").alias("licence"),
+        F.when(own, "notice").when(F.col(up).isNotNull(), "directory").alias("origin"),
+        F.when(own, F.col(own_dir)).otherwise(F.col(f"{up}.licence_dir")).alias("licence_dir"))

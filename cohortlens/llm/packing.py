@@ -4,7 +4,8 @@ Documents are cut into pieces only where they exceed a sequence.  Pieces are
 dealt at random into groups of a fixed mean size, so that no task holds the corpus;
 within a group the longest piece comes first and goes to the open sequence that
 it fills most tightly.  A segment tree over the remaining capacities finds that
-sequence in logarithmic time.  A group leaves about one sequence part-filled.
+sequence in logarithmic time.  The emptiest sequence of every group is undone and
+its pieces are packed once more, together with those of the other groups.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.llm.bpe import word_encoder
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, unused
 from cohortlens.llm.words import one_array, slices, split_words, spread
 
 PIECES = "piece int, start long, length long, ids binary"
@@ -117,6 +118,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset
 
 
+def group_of(row: str, groups: int):
+    """A group number for a row, at random but always the same."""
+    return F.pmod(F.xxhash64(row), F.lit(groups))
+
+
 def pack(pieces: DataFrame, capacity: int = 4096, group_size: int = 8192) -> DataFrame:
     """Place pieces (a ``length`` from 1 to ``capacity``) into sequences of ``capacity`` ids.
 
@@ -125,13 +131,37 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_size: int = 8192) -> Dat
     Columns with these names are replaced.  An empty table stays empty.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = -(-pieces.count() // group_size) or 1
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-
-    def place(table: pa.Table) -> pa.Table:
-        sequence, offset = best_fit(one_array(table.column("length")).to_numpy(), capacity)
-        sequence += table.column("_group")[0].as_py() << 32
-        return table.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
-
+    n = pieces.count()
+    groups = -(-n // group_size) or 1
+    group, row = unused(pieces, "group", "row")
+    # A stored table gives its rows the same numbers in both reads.
+    dealt = pieces.withColumn(row, F.monotonically_increasing_id()).withColumn(group, group_of(row, groups))
+
+    def placed(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        table = table.sort_by(row)
+        return table, *best_fit(one_array(table.column("length")).to_numpy(), capacity)
+
+    def emptiest(table: pa.Table) -> pa.Table:
+        table, sequence, _ = placed(table)
+        used = np.bincount(sequence, one_array(table.column("length")).to_numpy())
+        return table.filter(pa.array(sequence == used.argmin()))
+
+    def again(table: pa.Table) -> pa.Table:
+        number = table.column("again")[0].as_py()
+        table, sequence, offset = placed(table)
+        return pa.table([table.column(group), table.column(row), pa.array(-1 - sequence - (number << 32)), pa.array(offset)], ["home", "row", "sequence", "offset"])
+
+    def place(table: pa.Table, moved: pa.Table) -> pa.Table:
+        number = table.column(group)[0].as_py()
+        table, sequence, offset = placed(table)
+        sequence += number << 32
+        at = np.searchsorted(table.column(row).to_numpy(), moved.column("row").to_numpy())
+        sequence[at], offset[at] = moved.column("sequence").to_numpy(), moved.column("offset").to_numpy()
+        return table.drop_columns([group, row]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    light = dealt.select(group, row, F.col("length").cast("long").alias("length"))
+    left = stored(light.groupBy(group).applyInArrow(emptiest, light.schema), "left-over")
+    moved = left.withColumn("again", group_of(row, -(-left.count() // group_size) or 1)).groupBy("again") \
+        .applyInArrow(again, "home long, row long, sequence long, offset long")
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return dealt.groupBy("_group").applyInArrow(place, schema)
+    return dealt.groupBy(group).cogroup(moved.groupBy("home")).applyInArrow(place, schema)

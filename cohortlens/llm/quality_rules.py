@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import stored, unused
 
 BREAK = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
-TEMPORARY = ["_words", "_lines", "_grams", "_found"]
 
 
 @dataclass(frozen=True)
@@ -43,28 +42,29 @@ def count_features(docs: DataFrame, text: str = "text") -> DataFrame:
     are sorted, so that equal ones are neighbours, and a word counts once
     however many repeated windows cover it.
     """
-    docs = docs.drop(*COUNTS, *TEMPORARY)
+    docs = docs.drop(*COUNTS)
+    words, lines, grams, found = unused(docs, "words", "lines", "grams", "found")
     body = F.coalesce(F.col(text), F.lit(""))
-    out = docs.withColumn("_words", F.array_remove(F.split(body, BREAK), "")) \
-        .withColumn("_lines", F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""))
-    grams = F.when(F.size("_words") > 2, F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 3),
-        lambda i: F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"), i.alias("i"))))
-    out = out.withColumn("_grams", F.sort_array(grams))
-    twice = F.filter("_grams", lambda x, i: F.coalesce(x.h == F.get("_grams", i - 1).h, F.lit(False))
-                     | F.coalesce(x.h == F.get("_grams", i + 1).h, F.lit(False)))
-    out = out.withColumn("_found", F.sort_array(F.transform(twice, lambda x: x.i)))
-    covered = F.aggregate(F.transform("_found", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_found", i + 1) - p, F.lit(3)))),
+    out = docs.withColumn(words, F.array_remove(F.split(body, BREAK), "")) \
+        .withColumn(lines, F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""))
+    windows = F.when(F.size(words) > 2, F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))))
+    out = out.withColumn(grams, F.sort_array(windows))
+    twice = F.filter(grams, lambda x, i: F.coalesce(x.h == F.get(grams, i - 1).h, F.lit(False))
+                     | F.coalesce(x.h == F.get(grams, i + 1).h, F.lit(False)))
+    out = out.withColumn(found, F.sort_array(F.transform(twice, lambda x: x.i)))
+    covered = F.aggregate(F.transform(found, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(found, i + 1) - p, F.lit(3)))),
                           F.lit(0), lambda a, b: a + b)
     return out.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_words": F.size(words).cast("long"),
+        "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_symbols": F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
-        "n_lines": F.size("_lines").cast("long"),
+        "n_lines": F.size(lines).cast("long"),
         "n_capitals": F.length(F.regexp_replace(body, r"[^\p{Lu}]+", "")).cast("long"),
-    }).drop(*TEMPORARY)
+    }).drop(words, lines, grams, found)
 
 
 def ratios() -> dict[str, Column]:
@@ -106,8 +106,10 @@ def judge(docs: DataFrame, rules: Rules = Rules(), text: str = "text", lang: str
                                  | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
     counted = stored(counted if keep_text else counted.drop(text), "quality-counts")
     tops = limits(counted, rules, lang, source)
-    joined = counted.join(tops, counted[lang].eqNullSafe(tops["_lang"]) & counted[source].eqNullSafe(tops["_source"]), "left")
+    [top] = unused(counted, "top")
+    tops = tops.select(F.struct("*").alias(top))
+    joined = counted.join(tops, F.col(lang).eqNullSafe(F.col(f"{top}._lang")) & F.col(source).eqNullSafe(F.col(f"{top}._source")), "left")
     fits = F.lit(True)
     for name, ratio in ratios().items():
-        fits = fits & F.coalesce(ratio <= F.col(f"_max_{name}"), F.lit(True))
+        fits = fits & F.coalesce(ratio <= F.col(f"{top}._max_{name}"), F.lit(True))
     return joined.withColumn("kept", ~F.col("base_failed") & fits).select(*counted.columns, "kept")

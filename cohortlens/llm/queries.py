@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language_mixture, metric_tree, near_duplicates, packing, quality_rules, repeated_passages, token_counts, toxicity, word_table
+from cohortlens.llm import byte_passages, language_mixture, lexical_ranking, metric_tree, near_duplicates, packing, quality_rules, repeated_passages, token_counts, toxicity, word_table
 from cohortlens.llm.tables import read, stored
 
 
@@ -16,11 +16,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def words_digest(text: str) -> Column:
+    """SHA-256 of the words of a text joined by single spaces."""
+    return F.sha2(F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), quality_rules.BREAK, " "), F.lit(" ")), 256)
+
+
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words per document, words removed as repeats of earlier documents, and a digest of the rest."""
     cut = repeated_passages.remove_repeated(read(spark, folder, "documents").select("doc_id", "text"))
-    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), quality_rules.BREAK, " "), F.lit(" "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", words_digest("text").alias("kept_sha256"), "removed")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +57,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per exact token length, with the sums that price every context limit."""
-    lengths = token_counts.token_lengths(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    lengths = token_counts.token_lengths(read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return token_counts.length_histogram(lengths)
 
 
@@ -88,3 +92,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return near_duplicates.near_duplicates(read(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    found = lexical_ranking.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def cut_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per document, bytes and stretches removed as repeats of earlier documents, and a digest of the rest."""
+    cut = byte_passages.remove_repeated_bytes(read(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2(F.coalesce("text", F.lit(b"")), 256).alias("kept_sha256"))

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cohortlens.llm.blocks import BLOCK, count_blocks, in_blocks
+from cohortlens.llm.blocks import count_blocks, in_blocks
+from cohortlens.llm.tables import unused
 from cohortlens.llm.words import one_array, split_words, spread, windows
 
 SPANS = T.ArrayType(T.StructType([T.StructField("first_word", T.IntegerType()), T.StructField("words", T.IntegerType())]))
 SIGHTINGS = "bucket int, origin int, hashes binary, docs binary"
-EARLIER = f"{BLOCK} int, hashes binary, docs binary"
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -74,15 +74,16 @@ def remove_repeated(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
     another.  An empty table gives an empty result.
     """
     docs = docs.drop("n_words", "n_removed", "removed")
+    [block] = unused(docs, "block")
     n = count_blocks(docs, text, block_bytes)
     edges = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
-    dealt = in_blocks(docs, n, key)
+    dealt = in_blocks(docs, n, key, block)
 
     def sightings(table: pa.Table) -> pa.Table:
         *_, distinct, first = first_seen(table, key, text, width)
         cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
         rows = [(b, pack(distinct[i:j]), pack(first[i:j])) for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i]
-        origin = table.column(BLOCK)[0].as_py()
+        origin = table.column(block)[0].as_py()
         return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "origin": pa.array([origin] * len(rows), pa.int32()),
                          "hashes": pa.array([r[1] for r in rows], pa.binary()), "docs": pa.array([r[2] for r in rows], pa.binary())})
 
@@ -95,9 +96,9 @@ def remove_repeated(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
         lowest = np.repeat(np.minimum.reduceat(first, heads), np.diff([*heads, len(hashes)]))
         told = np.flatnonzero(lowest < first)
         told = told[np.argsort(origin[told], kind="stable")]
-        blocks, at = np.unique(origin[told], return_index=True)
-        parts = np.split(told, at[1:]) if len(blocks) else []
-        return pa.table({BLOCK: pa.array(blocks, pa.int32()), "hashes": pa.array([pack(hashes[p]) for p in parts], pa.binary()),
+        found, at = np.unique(origin[told], return_index=True)
+        parts = np.split(told, at[1:]) if len(found) else []
+        return pa.table({"block": pa.array(found, pa.int32()), "hashes": pa.array([pack(hashes[p]) for p in parts], pa.binary()),
                          "docs": pa.array([pack(lowest[p]) for p in parts], pa.binary())})
 
     fields = [f for f in docs.schema.fields]
@@ -115,11 +116,12 @@ def remove_repeated(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
         gone = np.cumsum(steps[:-1]) > 0
         lost = np.concatenate([[0], np.cumsum(gone)])[words.bounds]
         n_removed = np.diff(lost)
-        return with_cuts(table.drop_columns([BLOCK]), text, words, gone, n_removed)
+        return with_cuts(table.drop_columns([block]), text, words, gone, n_removed)
 
-    flags = dealt.select(BLOCK, key, text).groupBy(BLOCK).applyInArrow(sightings, SIGHTINGS) \
-        .groupBy("bucket").applyInArrow(earlier, EARLIER)
-    return dealt.groupBy(BLOCK).cogroup(flags.groupBy(BLOCK)).applyInArrow(cut, schema)
+    # Both uses take all columns, so that Spark shuffles the texts once.
+    flags = dealt.groupBy(block).applyInArrow(sightings, SIGHTINGS) \
+        .groupBy("bucket").applyInArrow(earlier, "block int, hashes binary, docs binary")
+    return dealt.groupBy(block).cogroup(flags.groupBy("block")).applyInArrow(cut, schema)
 
 
 def with_cuts(table: pa.Table, text: str, words, gone: np.ndarray, n_removed: np.ndarray) -> pa.Table:

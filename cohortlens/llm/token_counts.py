@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import stored
+from cohortlens.llm.word_table import cut_words, worker_tokenizer
+from cohortlens.llm.words import slices
 
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+def token_lengths(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """One row per document with ``n_tokens``, by the byte-level vocabulary in the tokenizers file.
 
-def token_lengths(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
-    """One row per document with ``n_tokens``, by the byte-level vocabulary in the rank file ``ranks``.
-
-    A null text has no tokens.
+    Each distinct word of a slice of the table is encoded once.  Special tokens
+    written in a text count as such.  A null text has no tokens.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(ranks, "rb") as f:
-            pairs = [line.split() for line in f if line.strip()]
-        encoder = tiktoken.Encoding("counts", pat_str=SPLIT, special_tokens={},
-                                    mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-        for batch in batches:
-            lengths = [len(encoder.encode_ordinary(x.as_py() or "")) for x in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["n_tokens"])
+        library = worker_tokenizer(tokenizer)
+        for part in slices(batches, text, 16 << 20):
+            words, sizes = cut_words(part.column(text)), []
+            for at in range(0, len(words.distinct), 5_000):
+                sizes += [len(found.ids) for found in library.encode_batch_fast(words.distinct.slice(at, 5_000).to_pylist(), add_special_tokens=False)]
+            ends = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64)[words.codes])])[words.bounds]
+            yield pa.RecordBatch.from_arrays([pa.array(np.diff(ends))], ["n_tokens"])
 
     return docs.select(text).mapInArrow(count, "n_tokens long")
 

@@ -14,7 +14,6 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 
 from cohortlens.llm.blocks import count_blocks
 from cohortlens.llm.bpe import byte_letters
+from cohortlens.llm.worker import kept
 from cohortlens.llm.words import Words, hash_words, one_array, slices, spread
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -91,13 +91,8 @@ def identity(part: pa.RecordBatch, key: str, words: Words) -> int:
     return int.from_bytes(seen.digest(), "little", signed=True)
 
 
-@lru_cache(1)
 def load_tokenizer(path: str):
-    """The tokenizer in a file, without truncation and padding.
-
-    A worker process loads it once: the library keeps a cache for every
-    tokenizer ever loaded, so that one per group would fill the memory.
-    """
+    """The tokenizer in a file, without truncation and padding."""
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
@@ -106,8 +101,16 @@ def load_tokenizer(path: str):
     return library
 
 
-@lru_cache(1)
-def pieces_of(path: str) -> pa.Array:
+def worker_tokenizer(path: str):
+    """The tokenizer in a file, loaded once per worker process.
+
+    The library keeps a cache for every tokenizer ever loaded, so that one per
+    group would fill the memory.
+    """
+    return kept("tokenizer", path, load_tokenizer)
+
+
+def load_pieces(path: str) -> pa.Array:
     """The bytes of every id of a byte-level vocabulary."""
     with open(path, encoding="utf-8") as f:
         file = json.load(f)
@@ -155,7 +158,7 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
         lists = one_array(table.column("words"))
         coded = lists.flatten().dictionary_encode()
         ids, counts = [], []
-        library = load_tokenizer(tokenizer)
+        library = worker_tokenizer(tokenizer)
         for at in range(0, len(coded.dictionary), 5_000):
             for found in library.encode_batch_fast(coded.dictionary.slice(at, 5_000).to_pylist(), add_special_tokens=False):
                 counts.append(len(found.ids))
@@ -177,7 +180,7 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     def put_back(blocks: pa.Table, known: pa.Table) -> pa.Table:
         read = lambda name: np.concatenate([np.zeros(0, "<u4"), *(expand(x) for x in known.column(name).to_pylist())])
-        codes, counts, ids, pieces, out = read("codes"), read("counts").astype(np.int64), read("ids"), pieces_of(tokenizer), []
+        codes, counts, ids, pieces, out = read("codes"), read("counts").astype(np.int64), read("ids"), kept("pieces", tokenizer, load_pieces), []
         size, first = np.full(int(codes.max(initial=0)) + 1, -1), np.zeros(int(codes.max(initial=0)) + 1, np.int64)
         size[codes], first[codes] = counts, np.cumsum(counts) - counts
         for keys, sizes, where in zip(blocks.column("keys"), blocks.column("sizes"), blocks.column("codes"), strict=True):

@@ -71,8 +71,11 @@ def test_tightest_sequence_wins():
 
 
 def test_length_histogram(spark, odd, vocabulary):
-    counted = token_lengths(odd, vocabulary("byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    odd = odd.union(spark.createDataFrame([(99, "a" + white * 1_000_000 + "b", "", "", 0, True) for white in " \n"], odd.schema))
+    counted = token_lengths(odd, vocabulary("byte_bpe_50k.json"))
     lengths = sorted(r.n_tokens for r in counted.collect())
+    assert lengths == sorted(len(library.encode(r.text or "", add_special_tokens=False).ids) for r in odd.collect())
     for r in length_histogram(counted).collect():
         longer = [x for x in lengths if x >= r.n_tokens]
         assert (r.n_docs, r.docs_from, r.tokens_from) == (lengths.count(r.n_tokens), len(longer), sum(longer))
