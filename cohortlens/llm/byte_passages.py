@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from cohortlens.llm.blocks import count_blocks, in_blocks
 from cohortlens.llm.repeated_passages import NO_ID, ids_of, pack, unpack
 from cohortlens.llm.tables import unused
-from cohortlens.llm.words import mix, one_array, spread, window_hashes
+from cohortlens.llm.words import BASE, INVERSE, mix, one_array, spread, window_hashes
 
 SEED = 16
 SPANS = T.ArrayType(T.StructType([T.StructField("first_byte", T.LongType()), T.StructField("bytes", T.LongType())]))
@@ -53,7 +53,7 @@ class Snippets(NamedTuple):
 
 def squeezed(data: np.ndarray) -> bytes:
     """Bytes with zstd, after their number."""
-    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data.tobytes(), asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=4).compress(data.tobytes(), asbytes=True)
 
 
 def restored(data: bytes) -> np.ndarray:
@@ -70,6 +70,20 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
 
 
+def seed_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every ``SEED`` consecutive bytes, from the two numbers that their 8-byte halves spell."""
+    n = len(data) - SEED + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    eights = np.empty(-(-(len(data) - 7) // 8) * 8, np.uint64)
+    padded = np.append(data, np.zeros(15, np.uint8))
+    for shift in range(8):
+        eights[shift::8] = padded[shift:shift + len(eights)].view(np.uint64)
+    hashes = eights[:n] * np.uint64(BASE) + eights[SEED - 8:SEED - 8 + n] * np.uint64(INVERSE)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(BASE)
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and where each row starts and ends; a null text is empty."""
     texts = pc.fill_null(one_array(texts).cast(pa.large_binary()), b"")
@@ -93,9 +107,9 @@ def find_snippets(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, width:
     whole = np.cumsum(edge[:-1], dtype=np.int8) == 0
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
     for begin in range(0, max(len(data) - width + 1, 0), AT_ONCE):
-        piece = data[begin:begin + AT_ONCE + width - 1].astype(np.uint64)
-        anchor = sliding_minimum(window_hashes(piece, SEED), width - SEED + 1)
-        hashes, at = window_hashes(piece, width), np.flatnonzero(whole[begin:begin + len(anchor)])
+        piece = data[begin:begin + AT_ONCE + width - 1]
+        anchor = sliding_minimum(seed_hashes(piece), width - SEED + 1)
+        hashes, at = window_hashes(piece.astype(np.uint64), width), np.flatnonzero(whole[begin:begin + len(anchor)])
         anchor = anchor[at]
         heads = np.flatnonzero((np.diff(at, prepend=-2) != 1) | np.append(True, anchor[1:] != anchor[:-1])[:len(at)])
         windows = np.diff(np.append(heads, len(at)))
@@ -118,20 +132,25 @@ def find_snippets(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, width:
 
 
 def merge_scan(batches: list[np.ndarray]) -> np.ndarray:
-    """Suffixes that occur more than once, in one batch or in several; each batch is sorted."""
-    family: list[np.ndarray] = []
-    common = []
-    for batch in batches:
-        again = batch[1:] == batch[:-1]
-        common.append(batch[1:][again])
-        batch = batch[np.append(True, ~again)[:len(batch)]]
-        for level in family:
-            small, large = sorted((level, batch), key=len)
-            if len(small):
-                common.append(small[large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small])
-        while family and len(family[-1]) <= 2 * len(batch):
-            batch = np.unique(np.concatenate([family.pop(), batch]))
-        family.append(batch)
+    """Suffixes that occur more than once, in one batch or in several; each batch is sorted.
+
+    Arrays of about equal size are merged, and what two of them share shows in
+    the merge.  In the end all are merged, so every two batches have met.
+    """
+    family, common = [], []
+
+    def merged(suffixes: np.ndarray) -> np.ndarray:
+        suffixes = np.sort(suffixes, kind="stable")  # linear on arrays that consist of sorted parts
+        again = suffixes[1:] == suffixes[:-1]
+        common.append(suffixes[1:][again])
+        return suffixes[np.append(True, ~again)[:len(suffixes)]]
+
+    for level in [merged(x) for x in batches]:
+        while family and len(family[-1]) <= 2 * len(level):
+            level = merged(np.concatenate([family.pop(), level]))
+        family.append(level)
+    while len(family) > 1:
+        family.append(merged(np.concatenate([family.pop(), family.pop()])))
     return np.unique(np.concatenate(common))
 
 
@@ -144,7 +163,7 @@ def anchored_suffixes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
             continue
         piece, heads = data[ends[i]:ends[j]], ends[i:j] - ends[i]
         sizes = np.diff(ends[i:j + 1])
-        hashes = np.append(window_hashes(piece.astype(np.uint64), SEED), np.full(SEED - 1, np.iinfo(np.uint64).max))
+        hashes = np.append(seed_hashes(piece), np.full(SEED - 1, np.iinfo(np.uint64).max))
         tails = (heads + sizes)[:, None] - np.arange(1, SEED)
         hashes[tails.ravel()] = np.iinfo(np.uint64).max  # these reach into the next snippet
         least = np.minimum.reduceat(hashes, heads)
