@@ -19,7 +19,9 @@ from cohortlens.plans import delivery_reports as DR
 from cohortlens.plans import infant_reports as IR
 from cohortlens.plans import person_years as Y
 from cohortlens.plans import quality as Q
+from cohortlens.plans.build import build_study
 from cohortlens.plans.study import HUB_STAGES, Study
+from cohortlens.session import new_work_dir
 from cohortlens.sources.sinks import replace_table
 
 
@@ -32,10 +34,21 @@ def _build(spark: SparkSession, path: str) -> Study:
 
 
 def _study(spark: SparkSession, path: str) -> Study:
-    """A study that writes only the stages reports share."""
+    """A study that writes only the stages reports share, or reads them from a finished build.
+
+    The session setting ``spark.cohortlens.build`` names the folder of the build.
+    """
+    build = spark.conf.get("spark.cohortlens.build", None)
+    if build:
+        return Study.reopen(spark, path, build)
     return Study.open(spark, path, written=HUB_STAGES)
 
 
+def study_build(spark: SparkSession, path: str) -> DataFrame:
+    """Build and write all study tables and record the build as finished; one row of counts per table."""
+    return build_study(spark, path, new_work_dir(spark, "build"))
+
+
 # code lists and benchmark ------------------------------------------------------
 def code_list_build(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned, typed code list, written as a table and read back; its rows per list and baby count go to the log."""

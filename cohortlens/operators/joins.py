@@ -26,14 +26,14 @@ def semi_join(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(keys_df.select(*keys), list(keys), "left_semi")
 
 
-def events_in_window(spine: DataFrame, events: DataFrame, key: str, anchor: str, event_date: str,
+def events_in_window(spine: DataFrame, events: DataFrame, key: str | Sequence[str], anchor: str, event_date: str,
                      lo: int, hi: int, offset_col: str = "days") -> DataFrame:
     """Events of each spine member dated from ``anchor + lo`` to ``anchor + hi`` days, inclusive.
 
     An equi-join on ``key`` followed by a day-offset filter; the offset
     (event date minus anchor) is returned as ``offset_col``.
     """
-    joined = events.join(spine, key, "inner")
+    joined = events.join(spine, [key] if isinstance(key, str) else list(key), "inner")
     days = F.datediff(F.col(event_date), F.col(anchor))
     return joined.withColumn(offset_col, days).filter(F.col(offset_col).between(lo, hi))
 

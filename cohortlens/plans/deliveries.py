@@ -8,6 +8,8 @@ person's claims.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +44,30 @@ def delivery_hits(med_dx: DataFrame, lines: DataFrame, codes: DataFrame) -> Data
     return dx.unionByName(cpt)
 
 
-def claim_spans(lines: DataFrame, hits: DataFrame) -> DataFrame:
-    """Span each delivery-coded claim over all of its lines, coded or not.
+def span_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Dates, type and number of lines of every claim.
 
-    Lines are reduced to the coded claims with a semi join on (person, claim)
-    before the aggregation; a NULL claim id matches nothing.
+    ``also`` names columns that follow from person and claim and by which the
+    lines are stored; grouping by them too spares a shuffle.
     """
-    keys = hits.select("pers_id", "clm_id").filter(F.col("clm_id").isNotNull()).distinct()
-    l = lines.select("pers_id", "clm_id", "dos_from", "dos_thru", "admit_dt", "discharge_dt", "claim_type") \
-             .join(keys, ["pers_id", "clm_id"], "left_semi")
-    return l.groupBy("pers_id", "clm_id").agg(
+    return lines.groupBy("pers_id", "clm_id", *also).agg(
         F.min("dos_from").alias("dos_from"), F.max("dos_thru").alias("dos_thru"),
         F.min("admit_dt").alias("admit_dt"), F.max("discharge_dt").alias("discharge_dt"),
-        F.max(F.trim("claim_type")).alias("claim_type"), F.count(F.lit(1)).cast("long").alias("n_lines"))
+        F.max(F.trim("claim_type")).alias("claim_type"), F.count(F.lit(1)).cast("long").alias("n_lines")).drop(*also)
+
+
+def claim_spans(lines: DataFrame, hits: DataFrame, stored_by: Sequence[str] = ()) -> DataFrame:
+    """Span each delivery-coded claim over all of its lines, coded or not; a NULL claim id matches nothing.
+
+    Lines are reduced to the coded claims before the aggregation.  Lines stored
+    by person (see ``span_lines``) are spanned where they lie, and only the
+    claims are matched.
+    """
+    keys = hits.select("pers_id", "clm_id").filter(F.col("clm_id").isNotNull()).distinct()
+    if stored_by:
+        return span_lines(lines, stored_by).join(keys, ["pers_id", "clm_id"], "left_semi")
+    return span_lines(lines.select("pers_id", "clm_id", "dos_from", "dos_thru", "admit_dt", "discharge_dt", "claim_type")
+                      .join(keys, ["pers_id", "clm_id"], "left_semi"))
 
 
 def stage_claims(hits: DataFrame, spans: DataFrame, births: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ before any distinct or grouping.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,18 +108,19 @@ def newborn_timing(hits: DataFrame) -> DataFrame:
         F.count_distinct("clm_id").cast("long").alias("n_nb_claims"))
 
 
-def any_claim_timing(lines: DataFrame, spine: DataFrame, cfg: StudyConfig) -> DataFrame:
+def any_claim_timing(lines: DataFrame, spine: DataFrame, cfg: StudyConfig, also: Sequence[str] = ()) -> DataFrame:
     """First claim of any kind within the horizon after birth, and claim counts per window.
 
     Lines outside days 0..horizon are dropped first; each claim (NULL claim
     ids of a person form one claim) is then dated by its earliest kept line.
     Lines before the earliest cohort birth date cannot qualify, so that bound
-    is pushed into the scan.
+    is pushed into the scan.  ``also`` names further columns to join on, by
+    which the lines are stored.
     """
     horizon = cfg.any_claim_horizon_days
-    candidates = lines.select("pers_id", "clm_id", "dos_from").filter(F.col("dos_from") >= F.lit(cfg.earliest_dob))
-    l = events_in_window(spine.select("pers_id", "dob"), candidates, "pers_id", "dob", "dos_from", 0, horizon, "d")
-    claims = l.groupBy("pers_id", "clm_id").agg(F.min("dos_from").alias("claim_dt"), F.min("d").alias("d"))
+    candidates = lines.select("pers_id", "clm_id", "dos_from", *also).filter(F.col("dos_from") >= F.lit(cfg.earliest_dob))
+    l = events_in_window(spine.select("pers_id", "dob", *also), candidates, ["pers_id", *also], "dob", "dos_from", 0, horizon, "d")
+    claims = l.groupBy("pers_id", "clm_id", *also).agg(F.min("dos_from").alias("claim_dt"), F.min("d").alias("d"))
     windows = [w for w in cfg.claim_windows if w != 7]
     return claims.groupBy("pers_id").agg(
         F.min("claim_dt").alias("first_any_claim_dt"),

@@ -19,7 +19,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -27,7 +26,9 @@ from cohortlens.plans import codes as C
 from cohortlens.plans import deliveries as D
 from cohortlens.plans import infants as I
 from cohortlens.plans import person_years as Y
+from cohortlens.plans.build import finished_tables
 from cohortlens.session import apply_settings, new_work_dir
+from cohortlens.sources.by_person import SLOT, LinesByPerson, store_by_person
 from cohortlens.sources.sinks import replace_table
 from cohortlens.sources.tables import read_table
 
@@ -44,44 +45,42 @@ class Study:
     """Inputs under ``location`` plus lazily built, optionally written, stages."""
 
     def __init__(self, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, work_dir: str | None = None,
-                 written: frozenset[str] | None = None, resume: bool = False):
+                 written: frozenset[str] | None = None, finished: dict[str, str] | None = None, by_person: bool = False):
         self.spark = spark
         self.location = location
         self.cfg = cfg
         self.work_dir = work_dir.rstrip("/") if work_dir else None
         self.written = written
         self._frames: dict[str, DataFrame] = {}
-        self.resume = resume
+        self.finished = finished or {}
+        self.by_person = by_person
+        self._claim_store: LinesByPerson | None = None
         self._lock = threading.Lock()
         self._building: dict[str, threading.Lock] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, cfg: StudyConfig = DEFAULT, persist: bool = True,
-             written: frozenset[str] | None = None) -> "Study":
-        """A study whose stages are written to a fresh folder under the checkpoint root.
+             written: frozenset[str] | None = None, work_dir: str | None = None, by_person: bool = False) -> "Study":
+        """A study whose stages are written to ``work_dir``, or to a fresh folder under the checkpoint root.
 
         ``written`` limits the written stages to those names (``None`` writes
-        every build stage); the others stay part of the lazy plan.
+        every build stage); the others stay part of the lazy plan.  With
+        ``by_person`` the claim lines are stored by person first, which pays if
+        several stages read them.
         """
         apply_settings(spark)
-        return cls(spark, location, cfg, new_work_dir(spark, "study") if persist else None, written)
+        folder = work_dir or (new_work_dir(spark, "study") if persist else None)
+        return cls(spark, location, cfg, folder, written, by_person=by_person)
 
     @classmethod
-    def reopen(cls, spark: SparkSession, location: str, work_dir: str, cfg: StudyConfig = DEFAULT) -> "Study":
-        """A study over the stages in ``work_dir``: finished ones are read, the others are built there.
+    def reopen(cls, spark: SparkSession, location: str, build_dir: str, cfg: StudyConfig = DEFAULT) -> "Study":
+        """A study over the newest finished build in ``build_dir`` (see ``build_study``).
 
-        Reports on one finished build share it this way.  The folder must come
-        from the same inputs and parameters.
+        Its tables are read, not built again; stages that it lacks are derived
+        from them and the inputs.
         """
         apply_settings(spark)
-        return cls(spark, location, cfg, work_dir, resume=True)
-
-    def _finished(self, name: str) -> DataFrame | None:
-        """The stage as an earlier run wrote it, if it did so in full."""
-        try:
-            return self.spark.read.parquet(f"{self.work_dir}/{name}") if self.resume else None
-        except AnalysisException:
-            return None
+        return cls(spark, location, cfg, new_work_dir(spark, "study"), HUB_STAGES, finished_tables(spark, location, build_dir, cfg))
 
     # inputs -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -95,8 +94,9 @@ class Study:
             building = self._building.setdefault(name, threading.Lock())
         with building:  # two threads that need a stage build it once
             if name not in self._frames:
-                df = self._finished(name)
-                if df is None:
+                if name in self.finished:
+                    df = self.spark.read.parquet(self.finished[name])
+                else:
                     df = build()
                     if self.work_dir and (self.written is None or name in self.written):
                         df = replace_table(df, f"{self.work_dir}/{name}")
@@ -140,6 +140,16 @@ class Study:
     def benchmark_long(self) -> DataFrame:
         return C.benchmark_long(self.benchmark, self.cfg.benchmark_first_year, self.cfg.last_report_year)
 
+    @property
+    def claim_store(self) -> LinesByPerson:
+        """The claim lines stored by person in this run's folder."""
+        with self._lock:
+            building = self._building.setdefault("claim_store", threading.Lock())
+        with building:
+            if self._claim_store is None:
+                self._claim_store = store_by_person(self.table("medical_adj"), f"{self.work_dir}/claim_lines")
+        return self._claim_store
+
     # persons ---------------------------------------------------------------
     # Written before claims are joined to them: a join between two scans lets
     # Spark split a person with very many claims over several tasks.
@@ -181,8 +191,12 @@ class Study:
 
     @property
     def any_claim_timing(self) -> DataFrame:
-        return self._stage("any_claim_timing", lambda: I.any_claim_timing(
-            self.table("medical_adj"), self.infant_spine, self.cfg))
+        def build() -> DataFrame:
+            if not self.by_person:
+                return I.any_claim_timing(self.table("medical_adj"), self.infant_spine, self.cfg)
+            return I.any_claim_timing(self.claim_store.lines, self.claim_store.per_slot(self.infant_spine), self.cfg, [SLOT])
+
+        return self._stage("any_claim_timing", build)
 
     @property
     def infant_enrollment(self) -> DataFrame:
@@ -191,7 +205,7 @@ class Study:
 
     @property
     def infant_records(self) -> DataFrame:
-        if "infant_records" not in self._frames and self.work_dir:
+        if not {"infant_records"} & {*self._frames, *self.finished} and self.work_dir:
             self.prepare_infants()
         return self._stage("infant_records", lambda: I.infant_records(
             self.infant_spine, self.infant_pick, self.newborn_timing, self.any_claim_timing, self.cfg))
@@ -204,7 +218,12 @@ class Study:
 
     @property
     def claim_spans(self) -> DataFrame:
-        return self._stage("claim_spans", lambda: D.claim_spans(self.table("medical_adj"), self.delivery_hits))
+        def build() -> DataFrame:
+            if not self.by_person:
+                return D.claim_spans(self.table("medical_adj"), self.delivery_hits)
+            return D.claim_spans(self.claim_store.lines, self.delivery_hits, [SLOT])
+
+        return self._stage("claim_spans", build)
 
     @property
     def delivery_staged(self) -> DataFrame:

@@ -127,14 +127,6 @@ def test_enrollment_reports_read_no_claims(spark, data_root):
         assert "infant_records" not in files
 
 
-def test_reports_share_a_finished_build(spark, data_root, tmp_path):
-    folder, work = f"{data_root}/sf0.001", str(tmp_path / "build")
-    first = rows(Study.reopen(spark, folder, work).infant_spine)
-    written = sorted(p.stat().st_mtime_ns for p in (tmp_path / "build" / "infant_spine").iterdir())
-    assert rows(Study.reopen(spark, folder, work).infant_spine) == first
-    assert sorted(p.stat().st_mtime_ns for p in (tmp_path / "build" / "infant_spine").iterdir()) == written
-
-
 def test_code_list_build_reports_its_rows(spark, data_root, caplog):
     with caplog.at_level(logging.INFO, "cohortlens.jobs"):
         n = jobs.code_list_build(spark, f"{data_root}/sf0.001").count()
