@@ -38,6 +38,7 @@ class StudyConfig:
     min_maternal_age: int = 12
     max_maternal_age: int = 50
     episode_gap_days: int = 1
+    episode_tolerances: tuple[int, ...] = (1, 7, 30, 90, 180, 270)
     newborn_dob_window_days: int = 7
     min_delivery_gap_days: int = 270
     gap_cap_days: int = 1825

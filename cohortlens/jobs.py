@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans import benchmark_reports as B
+from cohortlens.plans import claim_checks as K
 from cohortlens.plans import codes as C
 from cohortlens.plans import delivery_reports as DR
+from cohortlens.plans import episode_checks as EC
 from cohortlens.plans import infant_reports as IR
 from cohortlens.plans import person_years as Y
+from cohortlens.plans import postpartum as P
 from cohortlens.plans import quality as Q
+from cohortlens.plans import transitions
 from cohortlens.plans.build import build_study
 from cohortlens.plans.study import HUB_STAGES, Study
 from cohortlens.session import new_work_dir
@@ -555,6 +559,53 @@ def distinct_claimants_approx(spark: SparkSession, path: str) -> DataFrame:
     return Q.distinct_claimants_approx(st.table("medical_adj"), st.table("med_dx"), st.code_list)
 
 
+# checks and follow-up ---------------------------------------------------------------
+def postpartum_records(spark: SparkSession, path: str) -> DataFrame:
+    """One record per delivery: payer, months of coverage kept afterwards, and censored time to the next claim."""
+    return _study(spark, path).postpartum_records
+
+
+def postpartum_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Mothers still covered without a break in each month up to a year after delivery, by year and payer."""
+    st = _study(spark, path)
+    return P.postpartum_coverage(st.postpartum_records, st.cfg)
+
+
+def infant_payer_transitions(spark: SparkSession, path: str) -> DataFrame:
+    """Infants moving between payers, and into and out of coverage, from month to month of the first year."""
+    st = _study(spark, path)
+    return transitions.payer_transitions(st.infant_spine, st.table("agg_yrmon_plan"), st.cfg)
+
+
+def episode_tolerance_sweep(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery episodes and implausibly short intervals between them under wider gap tolerances."""
+    st = _study(spark, path)
+    return EC.tolerance_sweep(st.delivery_claim_episodes, st.cfg)
+
+
+def delivery_exclusions(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery episodes on the multiples and fetal-loss lists and on neither, by year and payer."""
+    st = _study(spark, path)
+    return EC.delivery_exclusions(st.delivery_episodes, st.delivery_claim_episodes, st.table("med_dx"), st.code_list)
+
+
+def claims_without_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Claim lines in months without enrollment, set aside as a table and counted by claim year and submitter."""
+    st = _study(spark, path)
+    return K.coverage_report(st.table("medical_adj"), st.uncovered_lines)
+
+
+def claims_completeness(spark: SparkSession, path: str) -> DataFrame:
+    """Each month's claims per enrolled person against the year before."""
+    st = _study(spark, path)
+    return K.claims_completeness(st.table("medical_adj"), st.table("agg_yrmon_plan"), st.cfg)
+
+
+def claimant_spans_approx(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct persons with delivery diagnoses, newborn diagnoses and both, for every span of years."""
+    return K.claimant_spans(_study(spark, path).claimant_sketches)
+
+
 # incremental builds ---------------------------------------------------------------------
 def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
     from cohortlens.session import new_work_dir

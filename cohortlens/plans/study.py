@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
+from cohortlens.plans import claim_checks as K
 from cohortlens.plans import codes as C
 from cohortlens.plans import deliveries as D
 from cohortlens.plans import infants as I
 from cohortlens.plans import person_years as Y
+from cohortlens.plans import postpartum as P
 from cohortlens.plans.build import finished_tables
 from cohortlens.session import apply_settings, new_work_dir
 from cohortlens.sources.by_person import SLOT, LinesByPerson, store_by_person
@@ -37,6 +39,7 @@ from cohortlens.sources.tables import read_table
 # without paying a write for every step of the builds.
 HUB_STAGES = frozenset({
     "infant_spine", "birth_dates", "birth_flags", "mothers", "infant_records", "delivery_hits", "delivery_staged", "delivery_qualified", "delivery_episodes",
+    "postpartum_records", "uncovered_lines", "claimant_sketches",
     "newborn_person_years", "delivery_person_years",
 })
 
@@ -247,6 +250,19 @@ class Study:
         return self._stage("delivery_episodes", lambda: D.episode_payer(
             self.episodes_all_years, self.table("agg_yr_plan"), self.cfg))
 
+    @property
+    def postpartum_records(self) -> DataFrame:
+        return self._stage("postpartum_records", lambda: P.postpartum_records(
+            self.delivery_episodes, self.table("medical_adj"), self.table("agg_yrmon_plan"), self.cfg))
+
+    @property
+    def uncovered_lines(self) -> DataFrame:
+        return self._stage("uncovered_lines", lambda: K.uncovered_lines(self.table("medical_adj"), self.table("agg_yrmon_plan")))
+
+    @property
+    def claimant_sketches(self) -> DataFrame:
+        return self._stage("claimant_sketches", lambda: K.claimant_sketches(self.table("med_dx"), self.code_list))
+
     @property
     def delivery_counts(self) -> DataFrame:
         return D.delivery_counts(self.delivery_episodes)
