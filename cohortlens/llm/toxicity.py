@@ -38,9 +38,12 @@ class Model:
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def above(self, rows: np.ndarray, features: np.ndarray, strengths: np.ndarray, n: int) -> np.ndarray:
-        """P(grade > k) for each of ``n`` rows, from the features that the rows hold."""
-        score = np.bincount(rows, self.weights[features] * strengths, n)
+    def above(self, rows: np.ndarray, features: np.ndarray, strengths: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """P(grade > k) for each row, from the features that the rows hold.
+
+        A row that is one of several ``parts`` of a text has that part of the odds to begin with.
+        """
+        score = np.bincount(rows, self.weights[features] * strengths, len(parts)) - np.log(parts)
         return 1 / (1 + np.exp(self.thresholds - score[:, None]))
 
 
@@ -60,9 +63,22 @@ def readings(distinct: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(sizes, size), starts, pa.scalar(None, pa.string()))
 
 
-def present(texts: pa.Array, features: pa.Array, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def in_stretches(words: Words) -> Iterator[tuple[np.ndarray, Words]]:
+    """Texts cut into stretches of usual length, and once more half a stretch later; with the row of each stretch."""
+    sizes = np.diff(words.bounds)
+    parts = np.maximum(sizes // USUAL, 1)
+    for late in (0, 1):  # the later cuts halve the first and the last stretch
+        n = parts + late * (parts > 1)
+        row = np.repeat(np.arange(len(sizes)), n)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        place = np.where((n > parts)[row], np.maximum(place - 0.5, 0), place)
+        starts = words.bounds[row] + (place * sizes[row] / parts[row]).astype(np.int64)
+        yield row, Words(words.codes, np.append(starts, words.bounds[-1]), words.distinct)
+
+
+def present(words: Words, features: pa.Array, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and strength (up to 1) of each feature that a row holds; different words with features per row."""
-    words, width = plain_words(texts), max(len(features), 1)
+    width = max(len(features), 1)
     pairs, marked = [np.zeros(0, np.int64)], np.zeros(len(words.distinct), bool)
     for kind in readings(words.distinct):
         found = pc.fill_null(pc.index_in(kind, value_set=features, skip_nulls=True), -1).to_numpy(zero_copy_only=False)
@@ -126,7 +142,7 @@ def fit(labelled: DataFrame, toxic: str = "toxic", text: str = "text", n_grades:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 16 << 20):
-            row, feature, strength, marked = present(part.column(text), known, shared)
+            row, feature, strength, marked = present(plain_words(part.column(text)), known, shared)
             ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row, minlength=part.num_rows))]), pa.int32())
             lists = (pa.ListArray.from_arrays(ends, x) for x in (pa.array(feature, pa.int32()), pa.array(strength)))
             yield pa.RecordBatch.from_arrays([part.column(toxic), *lists, pa.array(marked)], ["toxic", "features", "strengths", "marked"])
@@ -171,7 +187,9 @@ def descend(words: list[str], shared: np.ndarray, rows: np.ndarray, features: np
 def severity(docs: DataFrame, model: Model, text: str = "text", cutoff: float = 0.5, keep_text: bool = True) -> DataFrame:
     """Add ``severity`` (expected grade), ``p_toxic`` and ``toxic`` (``p_toxic`` of at least ``cutoff``) to every row.
 
-    Whole texts are read.  Null and empty texts hold no telling word and get
+    Whole texts are read, a stretch of usual length at a time; the worst one
+    counts, so that a long text neither hides a toxic passage nor adds up to
+    one.  Null and empty texts hold no telling word and get
     the base rate.  Columns with the names of added ones are replaced.
     """
     docs = docs.drop("severity", "p_toxic", "toxic")
@@ -180,8 +198,10 @@ def severity(docs: DataFrame, model: Model, text: str = "text", cutoff: float =
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, 16 << 20):
-            row, feature, strength, _ = present(part.column(text), known, model.shared)
-            above = model.above(row, feature, strength, part.num_rows)
+            above = np.zeros((part.num_rows, len(model.thresholds)))
+            for of, stretches in in_stretches(plain_words(part.column(text))):
+                row, feature, strength, _ = present(stretches, known, model.shared)
+                np.maximum.at(above, of, model.above(row, feature, strength, np.bincount(of)[of]))
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(f.name) for f in fields), pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= cutoff)],
                 [*(f.name for f in fields), "severity", "p_toxic", "toxic"])

@@ -11,6 +11,11 @@ ODD = [None, "", " \t\n", "a", "Ünïcode   words here  x", "one two three "
        "it's 12 o'clock\n\n  now", "one two three " * 400, "日本語 テキスト", "a\x00b \x1c c"]
 
 
+@pytest.fixture(scope="session")
+def odd_texts():
+    return ODD
+
+
 @pytest.fixture(scope="session")
 def odd(spark):
     """Odd documents with repeated rows, a null key and columns named like results."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm import language_mixture, licences, toxicity
@@ -160,3 +162,20 @@ def test_search_matches_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(700), -scores)) if i != q][:5]
         assert got.pop(q) == {k + 1: (int(i), int(scores[i])) for k, i in enumerate(best)}
     assert not got
+
+
+def test_time_grows_with_the_length_of_a_list_of_notices():
+    """Made-up lists of third-party notices in which every header is nearly, but not quite, a standard one."""
+    header = ('Licensed under the Apache License, Version 1.1 (the "License"); you may not use this file except in compliance with the License. '
+              "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-1.1 for part {} of the work.\n")
+    passages = licences.standard_passages()
+    words = licences.notice_words(pa.array([p.text + " " + p.needs + " " + p.bars for p in passages]))
+    terms = pa.array(sorted({*words.distinct.to_pylist()} - {""}))
+    finder = licences.PassageFinder(passages, terms, np.ones(len(terms)), 3.0, 0.8)
+    times = []
+    for n in (1_000, 10_000):
+        text = pa.array(["".join(header.format(i) for i in range(n))])
+        start = time.process_time()
+        assert not [x for x in finder.find(text) if passages[x[1]].licence == "Apache-2.0"]
+        times.append(time.process_time() - start)
+    assert times[1] < 25 * times[0] + 1

@@ -22,7 +22,7 @@ def folder(spark, tmp_path_factory):
     texts = [prose(150) for _ in range(40)]
     passage = prose(60)
     rows = [*enumerate(texts), (50, texts[0]), (51, texts[1].replace(texts[1].split()[70], "other")), (52, "again and again " * 60), (53, None), (54, ""),
-            (55, f"{prose(90)} {passage} {prose(20)}"), (56, f"{prose(80)} {passage} {prose(30)}"), (57, prose(20)), (3, texts[3]), (None, prose(100))]
+            (55, f"{prose(90)} {passage} {prose(20)}"), (56, f"{prose(80)} {passage} {prose(30)}"), (57, prose(20)), (3, texts[3]), (4, prose(120)), (None, prose(100)), (None, texts[6])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "'en' AS lang", "'web' AS source", "length(text) AS n_chars")
     path = str(tmp_path_factory.mktemp("corpus"))
     docs.write.parquet(f"{path}/documents.parquet")
@@ -35,7 +35,7 @@ def test_pipeline_keeps_clean_documents_once(spark, folder):
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
     packed = corpus_pipeline.run(spark, folder).collect()
     assert sorted({r.doc_id for r in packed if r.doc_id is not None}) == [*range(40), 55, 56]
-    assert sum(r.doc_id is None for r in packed) == 1 and sum(r.doc_id == 3 for r in packed) == 1
+    assert sum(r.doc_id is None for r in packed) == 1 and sum(r.doc_id == 3 for r in packed) == 1 and sum(r.doc_id == 4 for r in packed) == 2
     ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packed}
     assert ids[0] == [*library.encode(docs[0], add_special_tokens=False).ids, 1]
     words = docs[56].split()
