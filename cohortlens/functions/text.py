@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 LATIN_LIGATURES = {
     "ß": "ss", "ẞ": "SS", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Ø": "O", "ø": "o",
     "Đ": "D", "đ": "d", "Ł": "L", "ł": "l", "Þ": "TH", "þ": "th", "Ð": "D", "ð": "d",
+    "Ħ": "H", "ħ": "h", "ı": "i", "Ŧ": "T", "ŧ": "t", "Ŀ": "L", "ŀ": "l",
 }
 
 
@@ -33,13 +34,12 @@ def _latin_folds() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-# Typographic quotes and dashes and their ASCII forms.
+# Typographic quotes, the minus sign and every dash or hyphen of Unicode, with their ASCII forms.
 PUNCTUATION_FOLDS = {
     "‘": "'", "’": "'", "‚": "'", "‛": "'", "′": "'",
     "“": '"', "”": '"', "„": '"', "‟": '"', "″": '"',
     "«": '"', "»": '"',
-    "‐": "-", "‑": "-", "‒": "-", "–": "-", "—": "-",
-    "―": "-", "−": "-", "﹘": "-", "﹣": "-", "－": "-",
+    "−": "-", **{chr(c): "-" for c in range(0x80, 0x10000) if unicodedata.category(chr(c)) == "Pd"},
 }
 
 # Fixed-width and no-break spaces that become a plain space.

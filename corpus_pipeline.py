@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import near_duplicates, packing, quality_rules, queries, repeated_passages, toxicity
-from cohortlens.llm.tables import read, stored
+from cohortlens.llm.tables import read, stored, unused
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,13 +20,19 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class; of rows that share an id, one."""
-    classes = near_duplicates.near_duplicates(docs)
-    others = stored(classes.where("class_id != doc_id").select("doc_id"), "others")
-    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    firsts = docs.join(others, "doc_id", "left_anti")
-    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    """Keep the row with the smallest id of each near-duplicate class.
+
+    Rows are compared by number, so that rows without an id, or with the same
+    one, are judged by their own texts.  A stored table gives its rows the same
+    numbers each time it is read.
+    """
+    [row] = unused(docs, "row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    classes = near_duplicates.near_duplicates(numbered, key=row).where("n_links > 0").select(row, "class_id")
+    linked = stored(classes.join(numbered.select(row, "doc_id"), row), "linked")
+    firsts = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", row)).alias("first"))
+    others = stored(linked.join(firsts.select(F.col(f"first.{row}").alias(row)), row, "left_anti").select(row), "others")
+    return numbered.join(others, row, "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

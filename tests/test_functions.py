@@ -97,3 +97,8 @@ def test_labels_and_formats(spark):
     df = spark.createDataFrame([("within 30 days", 12345, 0.1234)], "s string, n long, f double")
     r = df.select(first_int("s").alias("i"), format_count("n").alias("c"), format_percent("f").alias("p")).first()
     assert (r["i"], r["c"], r["p"]) == (30, "12,345", "12.3%")
+
+
+def test_every_dash_and_barred_letter_is_folded(spark):
+    text = "a⸺b⸻c〜d︱e־f−g Ħħ ıŦŧ Ŀŀ"
+    assert spark.createDataFrame([(text,)], "t string").select(clean_text("t")).first()[0] == "a-b-c-d-e-f-g Hh iTt Ll"
