@@ -65,22 +65,25 @@ class Tree:
     def search(self, own: int, q: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors other than ``own``; ties go to the smaller id."""
         norm = float(np.sqrt(q @ q))
-        ids, scores, least = np.zeros(0, np.int64), np.zeros(0), -np.inf
+        size = norm * (float(np.sqrt(self.routing[0] @ self.routing[0])) + self.radius[0])  # no product is greater
+        large, slack = size >= 1 << 53, SLACK + 1e-12 * size
+        ids, scores, least = np.zeros(0, np.int64), np.zeros(0, np.int64), -np.inf
         product = float(self.routing[0] @ q)
         queue = [(-(product + norm * self.radius[0]), 0, product)]
         while queue:
             bound, page, product = heapq.heappop(queue)
-            if -bound + SLACK < least:
+            if -bound + slack < least:
                 break
             below = self.children[page]
             if len(below):
-                below = below[product + norm * (self.to_parent[below] + self.radius[below]) + SLACK >= least]
+                below = below[product + norm * (self.to_parent[below] + self.radius[below]) + slack >= least]
                 products = self.routing[below] @ q
                 for b, c, p in zip((-(products + norm * self.radius[below])).tolist(), below.tolist(), products.tolist(), strict=True):
                     heapq.heappush(queue, (b, c, p))
                 continue
-            some = product + norm * self.apart[page] + SLACK >= least
-            found = self.vectors[page][some] @ q
+            some = product + norm * self.apart[page] + slack >= least
+            held = self.vectors[page][some]
+            found = held.astype(np.int64) @ q.astype(np.int64) if large else (held @ q).astype(np.int64)
             who = self.ids[page][some]
             good = (found >= least) & (who != own)
             if good.any():
@@ -107,7 +110,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
     """The ``k`` vectors with the greatest inner product for each query, exactly.
 
     Both tables have ``id`` (long) and ``vector`` (an array of whole numbers
-    whose products stay below 2^53).  Columns of the result: ``query_id``,
+    below 2^53 whose inner products stay below 2^63).  Columns of the result: ``query_id``,
     ``rank`` from 1, ``id``, ``score``.  A vector with the query's own id is no
     result; ties go to the smaller id; fewer than ``k`` candidates give fewer
     rows.  Only vectors of the query's length are compared.  Null ids or
@@ -141,7 +144,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
             tree = load(pages)
             for own, q in zip(asked.column("id").to_pylist(), asked.column("vector"), strict=True):
                 ids, scores = tree.search(own, np.asarray(q.values, np.float64), k)
-                out += zip([own] * len(ids), ids.tolist(), scores.astype(np.int64).tolist(), strict=True)
+                out += zip([own] * len(ids), ids.tolist(), scores.tolist(), strict=True)
         columns = list(zip(*out, strict=True)) or [(), (), ()]
         return pa.table([pa.array(c, pa.int64()) for c in columns], ["query_id", "id", "score"])
 

@@ -164,6 +164,16 @@ def test_search_matches_brute_force(spark):
     assert not got
 
 
+def test_search_is_exact_for_large_products(spark):
+    rng = np.random.default_rng(7)
+    data = rng.integers(900_000_000, 900_000_004, (200, 3))  # scores near 2^61 that differ in their last digits
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id long, vector array<long>")
+    for r in top_k(vectors, vectors.where("id = 7"), k=3, page_rows=4).collect():
+        scores = data @ data[7]
+        best = [i for i in np.lexsort((np.arange(200), -scores)) if i != 7]
+        assert (r.id, r.score) == (best[r.rank - 1], scores[best[r.rank - 1]])
+
+
 def test_time_grows_with_the_length_of_a_list_of_notices():
     """Made-up lists of third-party notices in which every header is nearly, but not quite, a standard one."""
     header = ('Licensed under the Apache License, Version 1.1 (the "License"); you may not use this file except in compliance with the License. '
