@@ -2,44 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortlens.plans.infants import enrollment_segments
+from cohortlens.functions.dates import index_start, month_end, month_index
 from cohortlens.schemas import AGG_YRMON_PLAN
-from cohortlens.streaming.common import (DEFAULT_BUCKETS, append_to_store, person_bucket, read_stream,
-                                         replace_buckets, run_available, store_rows_in_buckets, touched_buckets)
-from cohortlens.streaming.newborn_timing import read_result
-
-SEGMENT_SCHEMA = T.StructType([
-    T.StructField("pers_id", T.LongType()),
-    T.StructField("plan", T.StringType()),
-    T.StructField("seg_id", T.LongType()),
-    T.StructField("seg_start", T.DateType()),
-    T.StructField("seg_end", T.DateType()),
-    T.StructField("n_months", T.LongType()),
-    T.StructField("min_age_in_seg", T.IntegerType()),
-])
-
-
-def run_coverage_segments(spark: SparkSession, months_source: str, target: str, checkpoint: str,
-                          n_buckets: int = DEFAULT_BUCKETS, max_files: int | None = None) -> DataFrame:
+from cohortlens.streaming.common import read_stream, run_available
+
+# What is known of a person: rows and youngest age of each plan and month.
+STATE = "plans array<string>, months array<int>, n_rows array<bigint>, ages array<int>"
+RUNS = "pers_id bigint, plan string, seg_id bigint, first int, last int, n_months bigint, min_age_in_seg int"
+
+
+def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per person, plan and month of a piece of the feed, so that a person with very many rows sends few."""
+    for batch in batches:
+        grouped = batch.groupby(["pers_id", "plan", "month"], as_index=False)
+        yield grouped.agg(n_rows=("n_rows", "sum"), age=("age", "min"))
+
+
+def update_person(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new months to what is known of a person and return all their segments."""
+    known = {(plan, month): (n, age) for plan, month, n, age in zip(*state.get, strict=True)} if state.exists else {}
+    for part in parts:
+        for plan, month, n, age in zip(part["plan"], part["month"], part["n_rows"], part["age"], strict=True):
+            before, youngest = known.get((plan, month), (0, None))
+            ages = [int(a) for a in (youngest, age) if a is not None and a == a]
+            known[plan, month] = (before + int(n), min(ages, default=None))
+    held = sorted(known.items())
+    state.update(tuple(map(list, zip(*((plan, int(month), n, age) for (plan, month), (n, age) in held), strict=True))))
+    runs: list[list] = []
+    for (plan, month), (n, age) in held:
+        last = runs[-1] if runs and runs[-1][1] == plan else None
+        if last and last[4] == month - 1:
+            last[4], last[5] = month, last[5] + n
+            last[6] = min((a for a in (last[6], age) if a is not None), default=None)
+        else:
+            runs.append([key[0], plan, last[2] + 1 if last else 1, month, month, n, age])
+    yield pd.DataFrame(runs, columns=["pers_id", "plan", "seg_id", "first", "last", "n_months", "min_age_in_seg"], dtype=object)
+
+
+def run_coverage_segments(spark: SparkSession, months_source: str, target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Process all available enrollment files and return every member's coverage segments.
 
-    Each micro-batch appends its months to a bucketed month store and rebuilds
-    the segments of every member in the touched buckets, so a late month that
-    fills a gap merges two segments and renumbers them.
+    Spark keeps the months of each person as state, so a batch costs by its own
+    rows and persons.  A batch writes the segments of the persons it touched to
+    a folder of its own, which a replay overwrites; of each person, the newest
+    batch counts.  A late month that fills a gap merges two segments and
+    renumbers them.
     """
-    store = f"{target.rstrip('/')}_months"
-    months = read_stream(spark, months_source, AGG_YRMON_PLAN, max_files)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        touched = touched_buckets(batch, n_buckets)
-        if touched:
-            append_to_store(batch, store, epoch, n_buckets)
-            rows = store_rows_in_buckets(spark, store, touched, batch.schema).drop("bucket")
-            segs = enrollment_segments(rows).withColumn("bucket", person_bucket(n_buckets))
-            replace_buckets(segs, target)
-
-    run_available(months.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return read_result(spark, target, SEGMENT_SCHEMA)
+    months = read_stream(spark, months_source, AGG_YRMON_PLAN, max_files).where("prim_med_plan IS NOT NULL").select(
+        "pers_id", F.col("prim_med_plan").alias("plan"), month_index("yrmon").cast("int").alias("month"), F.lit(1).cast("long").alias("n_rows"), "age")
+    combined = months.mapInPandas(combine, "pers_id bigint, plan string, month int, n_rows bigint, age int")
+    runs = combined.groupBy("pers_id").applyInPandasWithState(update_person, RUNS, STATE, "update", GroupStateTimeout.NoTimeout)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={epoch}")
+
+    run_available(runs.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    every = spark.read.schema(T.StructType([*T._parse_datatype_string(RUNS).fields, T.StructField("batch", T.LongType())])).parquet(target)
+    newest = every.groupBy("pers_id").agg(F.max("batch").alias("batch"))
+    return every.join(newest, ["pers_id", "batch"], "left_semi").select(
+        "pers_id", "plan", "seg_id", index_start("first").alias("seg_start"), month_end(index_start("last")).alias("seg_end"), "n_months", "min_age_in_seg")
