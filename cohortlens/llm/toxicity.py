@@ -95,7 +95,7 @@ def present(words: Words, features: pa.Array, shared: np.ndarray) -> tuple[np.nd
 def telling_words(labelled: DataFrame, toxic: str, text: str = "text", least: int = 5, n_words: int = 500) -> list[tuple[str, bool]]:
     """The words and beginnings whose presence speaks most for a toxic document, by likelihood ratio.
 
-    Each comes with whether documents that are not toxic hold it too.  Every labelled document counts.  A feature must occur in ``least`` toxic
+    Each comes with whether documents that are not toxic hold it too.  All of ``labelled`` counts; callers may pass a sample.  A feature must occur in ``least`` toxic
     documents and be at least three times as common in toxic ones as in others.
     """
 
