@@ -13,16 +13,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.plans import assumptions
 from cohortlens.plans import benchmark_reports as B
 from cohortlens.plans import claim_checks as K
 from cohortlens.plans import codes as C
+from cohortlens.plans import cross_checks as X
 from cohortlens.plans import delivery_reports as DR
 from cohortlens.plans import episode_checks as EC
+from cohortlens.plans import followup as FU
 from cohortlens.plans import infant_reports as IR
+from cohortlens.plans import infants as I
 from cohortlens.plans import person_years as Y
 from cohortlens.plans import postpartum as P
 from cohortlens.plans import quality as Q
-from cohortlens.plans import transitions
+from cohortlens.plans import refresh, transitions
 from cohortlens.plans.build import build_study
 from cohortlens.plans.study import HUB_STAGES, Study
 from cohortlens.session import new_work_dir
@@ -726,3 +730,67 @@ def mothers_vs_babies(spark: SparkSession, path: str) -> DataFrame:
     """Mothers and babies per year and payer at the headline stage against official births."""
     st = _study(spark, path)
     return B.mothers_vs_babies(_delivery_stage_table(st), st.benchmark_long, st.cfg)
+
+
+# claims of any kind, follow-up after the birth stay, and checks of the study against itself ------
+def claim_records(spark: SparkSession, path: str) -> DataFrame:
+    """One record per claim from all its lines and diagnoses, stored by person."""
+    return _study(spark, path).claim_records
+
+
+def infant_followup_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each infant's first claim after going home from the birth stay, and the days it was watched while covered."""
+    return _study(spark, path).followup_records
+
+
+def infant_followup_curve(spark: SparkSession, path: str) -> DataFrame:
+    """How soon after going home infants have their next claim, by payer, for coverage that starts late or ends early."""
+    return FU.followup_curve(_study(spark, path).followup_records)
+
+
+def source_assumptions(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the input tables that break what the study takes for granted; they are written beside the build's tables."""
+    st = _study(spark, path)
+    return assumptions.check_assumptions(st.table, f"{st.work_dir}/violations")
+
+
+def payer_source_agreement(spark: SparkSession, path: str) -> DataFrame:
+    """Infants by the payers that nearest coverage, yearly plan and claim submitter give them."""
+    st = _study(spark, path)
+    hits = I.newborn_hits(st.table("med_dx"), st.table("medical_adj"), st.code_list, st.infant_spine, also=["payor_code"])
+    return X.payer_source_agreement(st.infant_enrollment, st.table("agg_yr_plan"), hits, st.table("submitters"))
+
+
+def newborn_codes_on_mothers(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries whose newborn claims are billed under the mother, by delivery year and payer."""
+    st = _study(spark, path)
+    return X.newborn_codes_on_mothers(st.delivery_episodes, X.newborn_only_claims(st.table("med_dx"), st.table("medical_adj"), st.code_list))
+
+
+def missed_code_spellings(spark: SparkSession, path: str) -> DataFrame:
+    """Listed codes that claims spell differently, and the persons whom the exact match loses by that."""
+    st = _study(spark, path)
+    return X.missed_code_spellings(st.table("med_dx"), st.table("medical_adj"), st.code_list)
+
+
+def newborn_count_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """Why the person-year build and the infant table count different newborns in the same year."""
+    st = _study(spark, path)
+    return X.newborn_count_reconciliation(st.newborn_person_years, st.infant_records, st.cfg)
+
+
+def infant_records_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Infants whose record changes when the claims after the last complete year are loaded.
+
+    The records of the finished load stay as written.  The refreshed table is
+    made from them and replaced as a whole, so a run after one that stopped
+    part-way puts it right.
+    """
+    st = _study(spark, path)
+    lines, dx, spine, codes, cfg = st.table("medical_adj"), st.table("med_dx"), st.infant_spine, st.code_list, st.cfg
+    pick = replace_table(st.infant_pick, f"{st.work_dir}/pick")
+    finished, new = F.col("yr") <= cfg.last_complete_year, F.col("yr") > cfg.last_complete_year
+    old = replace_table(refresh.records_from(lines.where(finished), dx.where(finished), codes, spine, pick, cfg), f"{st.work_dir}/records_finished")
+    touched = replace_table(refresh.infants_touched(lines.where(new), dx.where(new), codes, spine, cfg), f"{st.work_dir}/infants_touched")
+    current = replace_table(refresh.refreshed_records(old, touched, lines, dx, codes, spine, pick, cfg), f"{st.work_dir}/records_refreshed")
+    return refresh.changed_records(old, current)

@@ -78,22 +78,23 @@ def pick_segment(distances: DataFrame) -> DataFrame:
                        F.col("n_segments").cast("long"), F.col("n_tied_at_min").cast("long"))
 
 
-def newborn_hits(med_dx: DataFrame, lines: DataFrame, codes: DataFrame, spine: DataFrame) -> DataFrame:
+def newborn_hits(med_dx: DataFrame, lines: DataFrame, codes: DataFrame, spine: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Newborn-list matches of cohort members, each with its date and signed days from birth.
 
     Diagnosis hits are distinct (person, claim, date, code); procedure hits
-    keep every matching line (and every matching list row).
+    keep every matching line (and every matching list row).  ``also`` names
+    further columns to keep, which both claim tables have.
     """
     dx_codes = code_set(codes, "newborn", ["ICD-10-CM"], keep=[]).select("code")
     cpt_codes = code_set(codes, "newborn", ["CPT"], keep=[]).select("code")
     members = spine.select("pers_id", "dob")
-    dx = (match_codes(med_dx.select("pers_id", "clm_id", "dos", "dx"), "dx", dx_codes)
+    dx = (match_codes(med_dx.select("pers_id", "clm_id", "dos", "dx", *also), "dx", dx_codes)
           .join(members, "pers_id", "inner")
-          .select("pers_id", "dob", "clm_id", "dos", "code", F.lit("ICD-10-CM").alias("code_type"))
+          .select("pers_id", "dob", "clm_id", "dos", "code", F.lit("ICD-10-CM").alias("code_type"), *also)
           .distinct())
-    cpt = (match_codes(lines.select("pers_id", "clm_id", "dos_from", "proc_cd"), "proc_cd", cpt_codes)
+    cpt = (match_codes(lines.select("pers_id", "clm_id", "dos_from", "proc_cd", *also), "proc_cd", cpt_codes)
            .join(members, "pers_id", "inner")
-           .select("pers_id", "dob", "clm_id", F.col("dos_from").alias("dos"), "code", F.lit("CPT").alias("code_type")))
+           .select("pers_id", "dob", "clm_id", F.col("dos_from").alias("dos"), "code", F.lit("CPT").alias("code_type"), *also))
     return dx.unionByName(cpt).withColumn("days_from_dob", F.datediff("dos", "dob"))
 
 

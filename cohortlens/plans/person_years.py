@@ -7,6 +7,9 @@ person-year), which defines how hits and claims are counted.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,6 +137,12 @@ def _stage_predicates(labels: list[str], qualifying: Column) -> list[tuple[int,
             (2, labels[2], qualifying), (3, labels[3], ~F.col("has_mult_dob"))]
 
 
+def passes_newborn_stages(through: int) -> Column:
+    """Whether a newborn person-year passes all stages up to number ``through``."""
+    stages = _stage_predicates(NEWBORN_STAGE_LABELS, F.col("n_claims_in_window") > 0)
+    return reduce(and_, (passes for number, _, passes in stages if number <= through))
+
+
 def newborn_stages(records: DataFrame) -> DataFrame:
     """Newborns, claims and hits surviving each cumulative stage, by year and payer bucket."""
     ppl = records.select("year", "pers_id", "ins", "has_dob", "has_mult_dob", "n_claims", "n_claims_in_window",

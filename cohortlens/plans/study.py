@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import claim_checks as K
+from cohortlens.plans import claim_records as R
 from cohortlens.plans import codes as C
 from cohortlens.plans import deliveries as D
+from cohortlens.plans import followup as FU
 from cohortlens.plans import infants as I
 from cohortlens.plans import person_years as Y
 from cohortlens.plans import postpartum as P
@@ -39,7 +41,7 @@ from cohortlens.sources.tables import read_table
 # without paying a write for every step of the builds.
 HUB_STAGES = frozenset({
     "infant_spine", "birth_dates", "birth_flags", "mothers", "infant_records", "delivery_hits", "delivery_staged", "delivery_qualified", "delivery_episodes",
-    "postpartum_records", "uncovered_lines", "claimant_sketches",
+    "postpartum_records", "uncovered_lines", "claimant_sketches", "claim_records", "followup_records",
     "newborn_person_years", "delivery_person_years",
 })
 
@@ -213,6 +215,15 @@ class Study:
         return self._stage("infant_records", lambda: I.infant_records(
             self.infant_spine, self.infant_pick, self.newborn_timing, self.any_claim_timing, self.cfg))
 
+    @property
+    def followup_records(self) -> DataFrame:
+        return self._stage("followup_records", lambda: FU.followup_records(self.infant_spine, self.infant_pick, self.table("medical_adj"), self.cfg))
+
+    # claims of any kind ---------------------------------------------------
+    @property
+    def claim_records(self) -> DataFrame:
+        return self._stage("claim_records", lambda: R.clustered_by_person(R.claim_records(self.table("medical_adj"), self.table("med_dx"))))
+
     # delivery build -------------------------------------------------------
     @property
     def delivery_hits(self) -> DataFrame:
