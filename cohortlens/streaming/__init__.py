@@ -4,9 +4,7 @@
 * ``newborn_timing``: per-infant first-claim timing kept current as claims arrive.
 * ``coverage``: coverage segments kept current as enrollment months arrive.
 
-The two stateful builds keep their inputs in a store partitioned by a hash
-bucket of the person, and on each micro-batch recompute only the buckets the
-batch touched, replacing those partitions of the result table (an upsert by
-person).  Every step is idempotent per batch id, so a batch replayed after a
-failure or restart neither loses nor double-counts rows.
+Spark keeps what the last two need of each person as state, so a batch costs by
+its own rows.  Every step is idempotent per batch id, so a batch replayed after
+a failure or restart neither loses nor double-counts rows.
 """

@@ -1,20 +1,12 @@
-"""Shared pieces of the incremental builds: stream sources, person buckets, bucket stores."""
+"""Shared pieces of the incremental builds: stream sources, and result tables that change by person."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Hash buckets of persons in the stores and result tables.  Sized so that a
-# bucket's rows fit one task comfortably; raise it with the data.
-DEFAULT_BUCKETS = 64
-
-
-def person_bucket(n_buckets: int, col: str = "pers_id") -> Column:
-    """Stable hash bucket of a person id in ``0..n_buckets-1``."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(n_buckets)).cast("int")
-
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (new files are picked up as they land)."""
@@ -24,34 +16,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     return reader.parquet(path)
 
 
-def append_to_store(batch: DataFrame, store: str, epoch: int, n_buckets: int) -> None:
-    """Write one micro-batch into the bucketed store under its own batch folder.
-
-    A replayed batch overwrites its own folder, so the store holds every row
-    once.  Each bucket of a batch is one file.
-    """
-    (batch.withColumn("bucket", person_bucket(n_buckets)).repartition("bucket")
-          .write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch}"))
-
-
-def touched_buckets(batch: DataFrame, n_buckets: int) -> list[int]:
-    """The buckets that a batch has rows in, ``n_buckets`` at most."""
-    return [r.bucket for r in batch.select(person_bucket(n_buckets).alias("bucket")).distinct().collect()]
-
-
-def store_rows_in_buckets(spark: SparkSession, store: str, buckets: list[int], schema: T.StructType) -> DataFrame:
-    """All stored rows of the given buckets; only their folders are read."""
-    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    rows = spark.read.schema(full).option("basePath", store).parquet(f"{store}/epoch=*")
-    return rows.filter(F.col("bucket").isin(buckets)).drop("epoch")
-
-
-def replace_buckets(result: DataFrame, target: str) -> None:
-    """Replace only the bucket partitions present in ``result`` (dynamic partition overwrite)."""
-    (result.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(target))
-
-
 def run_available(query_builder) -> None:
     """Start a query that processes everything available, then stops, and wait for it."""
     q = query_builder.trigger(availableNow=True).start()
@@ -59,3 +23,27 @@ def run_available(query_builder) -> None:
     exc = q.exception()
     if exc is not None:
         raise RuntimeError(str(exc))
+
+
+def keep_current(results: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Process all available input of the stream ``results`` and return the newest rows of every person.
+
+    Each batch of ``results`` holds all rows of the persons (``pers_id``) that it
+    touched.  It goes to a folder of its own, which a replay overwrites; of each
+    person, the newest batch counts.
+    """
+    spark = results.sparkSession
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={epoch}")
+
+    run_available(results.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    schema = T.StructType([*results.schema.fields, T.StructField("batch", T.LongType())])
+    try:
+        every = spark.read.schema(schema).parquet(target)
+    except AnalysisException as err:  # nothing has arrived yet
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], results.schema)
+    newest = every.groupBy("pers_id").agg(F.max("batch").alias("batch"))
+    return every.join(newest, ["pers_id", "batch"], "left_semi").select(*results.columns)

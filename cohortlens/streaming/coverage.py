@@ -7,12 +7,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortlens.functions.dates import index_start, month_end, month_index
 from cohortlens.schemas import AGG_YRMON_PLAN
-from cohortlens.streaming.common import read_stream, run_available
+from cohortlens.streaming.common import keep_current, read_stream
 
 # What is known of a person: rows and youngest age of each plan and month.
 STATE = "plans array<string>, months array<int>, n_rows array<bigint>, ages array<int>"
@@ -51,21 +50,12 @@ def run_coverage_segments(spark: SparkSession, months_source: str, target: str,
     """Process all available enrollment files and return every member's coverage segments.
 
     Spark keeps the months of each person as state, so a batch costs by its own
-    rows and persons.  A batch writes the segments of the persons it touched to
-    a folder of its own, which a replay overwrites; of each person, the newest
-    batch counts.  A late month that fills a gap merges two segments and
+    rows and persons.  A late month that fills a gap merges two segments and
     renumbers them.
     """
     months = read_stream(spark, months_source, AGG_YRMON_PLAN, max_files).where("prim_med_plan IS NOT NULL").select(
         "pers_id", F.col("prim_med_plan").alias("plan"), month_index("yrmon").cast("int").alias("month"), F.lit(1).cast("long").alias("n_rows"), "age")
     combined = months.mapInPandas(combine, "pers_id bigint, plan string, month int, n_rows bigint, age int")
     runs = combined.groupBy("pers_id").applyInPandasWithState(update_person, RUNS, STATE, "update", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={epoch}")
-
-    run_available(runs.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-    every = spark.read.schema(T.StructType([*T._parse_datatype_string(RUNS).fields, T.StructField("batch", T.LongType())])).parquet(target)
-    newest = every.groupBy("pers_id").agg(F.max("batch").alias("batch"))
-    return every.join(newest, ["pers_id", "batch"], "left_semi").select(
+    return keep_current(runs, target, checkpoint).select(
         "pers_id", "plan", "seg_id", index_start("first").alias("seg_start"), month_end(index_start("last")).alias("seg_end"), "n_months", "min_age_in_seg")

@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.operators.joins import match_codes
 from cohortlens.operators.predicates import code_set
-from cohortlens.plans.infants import newborn_timing
 from cohortlens.schemas import MED_DX, MEDICAL_ADJ
-from cohortlens.streaming.common import (DEFAULT_BUCKETS, append_to_store, person_bucket, read_stream,
-                                         replace_buckets, run_available, store_rows_in_buckets, touched_buckets)
-
-TIMING_SCHEMA = T.StructType([
-    T.StructField("pers_id", T.LongType()),
-    T.StructField("first_nb_claim_dt", T.DateType()),
-    T.StructField("days_to_first_nb_claim", T.IntegerType()),
-    T.StructField("days_to_first_nb_cpt", T.IntegerType()),
-    T.StructField("days_to_first_nb_dx", T.IntegerType()),
-    T.StructField("n_nb_claims", T.LongType()),
-])
+from cohortlens.streaming.common import keep_current, read_stream
 
 
 def newborn_hit_stream(dx: DataFrame, lines: DataFrame, codes: DataFrame, spine: DataFrame) -> DataFrame:
@@ -38,44 +25,16 @@ def newborn_hit_stream(dx: DataFrame, lines: DataFrame, codes: DataFrame, spine:
     return dx_hits.unionByName(cpt_hits).withColumn("days_from_dob", F.datediff("dos", "dob"))
 
 
-def _timing_of_buckets(hits: DataFrame, n_buckets: int) -> DataFrame:
-    dx = hits.filter(F.col("code_type") == "ICD-10-CM").drop("bucket").distinct()
-    cpt = hits.filter(F.col("code_type") == "CPT").drop("bucket")
-    timing = newborn_timing(dx.unionByName(cpt))
-    return timing.withColumn("bucket", person_bucket(n_buckets))
-
-
 def run_newborn_timing(spark: SparkSession, dx_source: str, lines_source: str, codes: DataFrame, spine: DataFrame,
-                       target: str, checkpoint: str, n_buckets: int = DEFAULT_BUCKETS,
-                       max_files: int | None = None) -> DataFrame:
+                       target: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Process all available feed files and return the per-infant timing table.
 
-    Each micro-batch appends its hits to a bucketed hit store, then recomputes
-    the timing of every infant in the buckets it touched and replaces those
-    bucket partitions of ``target``.
+    The state of an infant is its first dates and the set of its newborn claims,
+    which repeated and late rows leave right.
     """
-    store = f"{target.rstrip('/')}_hits"
-    dx = read_stream(spark, dx_source, MED_DX, max_files)
-    lines = read_stream(spark, lines_source, MEDICAL_ADJ, max_files)
-    hits = newborn_hit_stream(dx, lines, codes, spine)
-
-    def upsert(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        touched = touched_buckets(batch, n_buckets)
-        if touched:  # a batch may hold no newborn claim at all
-            append_to_store(batch, store, epoch, n_buckets)
-            replace_buckets(_timing_of_buckets(store_rows_in_buckets(spark, store, touched, batch.schema), n_buckets), target)
-        batch.unpersist()
-
-    run_available(hits.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
-    return read_result(spark, target, TIMING_SCHEMA)
-
-
-def read_result(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The current result table without its bucket column (empty if nothing arrived yet)."""
-    try:
-        return spark.read.schema(schema).parquet(target).select(schema.names)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    hits = newborn_hit_stream(read_stream(spark, dx_source, MED_DX, max_files), read_stream(spark, lines_source, MEDICAL_ADJ, max_files), codes, spine)
+    days = lambda code_type: F.min(F.when(F.col("code_type") == code_type, F.col("days_from_dob")))
+    timing = hits.where(F.col("days_from_dob") >= 0).groupBy("pers_id").agg(
+        F.min("dos").alias("first_nb_claim_dt"), F.min("days_from_dob").alias("days_to_first_nb_claim"), days("CPT").alias("days_to_first_nb_cpt"),
+        days("ICD-10-CM").alias("days_to_first_nb_dx"), F.size(F.collect_set("clm_id")).cast("long").alias("n_nb_claims"))
+    return keep_current(timing, target, checkpoint)

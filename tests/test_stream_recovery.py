@@ -18,7 +18,7 @@ def test_batches_without_newborn_claims(spark, tmp_path):
 
     def arrives(*claims):
         table(spark, "med_dx", list(claims)).coalesce(1).write.mode("append").parquet(dx_feed)
-        return rows_of(run_newborn_timing(spark, dx_feed, line_feed, codes, spine, target, checkpoint, n_buckets=4))
+        return rows_of(run_newborn_timing(spark, dx_feed, line_feed, codes, spine, target, checkpoint))
 
     assert arrives((1, 5, 2020, D("2020-01-12"), "OTHER", 1)) == []
     assert arrives((1, 6, 2020, D("2020-01-01"), "NB1", 1)) == []  # before birth
