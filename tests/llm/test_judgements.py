@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import language_mixture, licences, toxicity
 from cohortlens.llm.licences import scan_licences
-from cohortlens.llm.metric_tree import top_k
+from cohortlens.llm.metric_tree import Cells, top_k
 from cohortlens.llm.quality_rules import judge
 
 
@@ -164,6 +164,27 @@ def test_search_matches_brute_force(spark):
     assert not got
 
 
+def test_search_in_many_blocks_of_nearby_vectors(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-900, 900, (12, 8))
+    data = centres[rng.integers(0, 12, 3000)] + rng.integers(-20, 20, (3000, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id long, vector array<long>")
+    got = sorted(tuple(r) for r in top_k(vectors, vectors.where("id % 100 = 0"), block_rows=40, query_rows=10, max_cells=20).collect())
+    want = []
+    for q in range(0, 3000, 100):
+        scores = data @ data[q]
+        best = [int(i) for i in np.lexsort((np.arange(3000), -scores)) if i != q][:5]
+        want += [(q, k + 1, i, int(scores[i])) for k, i in enumerate(best)]
+    assert got == want
+
+
+def test_cells_out_of_reach_are_skipped():
+    cells = Cells(np.array([[100.0, 0], [-100, 0], [0, 1]]), np.array([5.0, 5, 0]), np.array([0, 1, 3]), np.array([1, 2, 0]))
+    queries = np.array([[10.0, 0], [-10, 0], [10, 0]])
+    assert cells.reach(queries, np.array([1000.0, 1050, -np.inf])).tolist() == [[True, False, False], [False, True, False], [True, True, False]]
+    assert cells.home(queries).tolist() == [0, 1, 0]
+
+
 def test_search_is_exact_for_large_products(spark):
     rng = np.random.default_rng(7)
     data = rng.integers(900_000_000, 900_000_004, (200, 3))  # scores near 2^61 that differ in their last digits
