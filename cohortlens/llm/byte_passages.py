@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from cohortlens.llm.blocks import count_blocks, in_blocks
-from cohortlens.llm.repeated_passages import NO_ID, ids_of, pack, unpack
+from cohortlens.llm.repeated_passages import NO_ID, ids_of, pack, unpack, without_id
 from cohortlens.llm.tables import unused
 from cohortlens.llm.words import BASE, INVERSE, mix, one_array, spread, window_hashes
 
@@ -98,19 +98,24 @@ def stretches(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(cuts, [*cuts[1:], len(values)], strict=False))
 
 
-def find_snippets(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, width: int, buckets: int) -> Snippets:
-    """The snippets of all windows that lie within one row with an id."""
+def find_snippets(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, missing: np.ndarray, width: int, buckets: int) -> Snippets:
+    """The snippets of all windows that lie within one row with an id.
+
+    The different ones and their order follow from the rows alone and not from
+    how these are sorted, which may change whenever Spark reads a block again.
+    """
     edge = np.zeros(len(data) + 1, np.int8)
-    late = np.where(ids == NO_ID, bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - width + 1))
+    late = np.where(missing, bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - width + 1))
     np.add.at(edge, late, 1)
     np.add.at(edge, bounds[1:], -1)
     whole = np.cumsum(edge[:-1], dtype=np.int8) == 0
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
-    for begin in range(0, max(len(data) - width + 1, 0), AT_ONCE):
+    begin, n = 0, len(data) - width + 1
+    while begin < n:
         piece = data[begin:begin + AT_ONCE + width - 1]
-        anchor = sliding_minimum(seed_hashes(piece), width - SEED + 1)
-        hashes, at = window_hashes(piece.astype(np.uint64), width), np.flatnonzero(whole[begin:begin + len(anchor)])
-        anchor = anchor[at]
+        anchors = sliding_minimum(seed_hashes(piece), width - SEED + 1)
+        hashes, at = window_hashes(piece.astype(np.uint64), width), np.flatnonzero(whole[begin:begin + len(anchors)])
+        anchor = anchors[at]
         heads = np.flatnonzero((np.diff(at, prepend=-2) != 1) | np.append(True, anchor[1:] != anchor[:-1])[:len(at)])
         windows = np.diff(np.append(heads, len(at)))
         # At most ``width`` windows each, so that the first and the last one hold every byte.
@@ -118,8 +123,13 @@ def find_snippets(data: np.ndarray, bounds: np.ndarray, ids: np.ndarray, width:
         inner = spread(np.zeros(len(cut), np.int64), cut) * width
         heads, windows = np.repeat(heads, cut) + inner, np.minimum(np.repeat(windows, cut) - inner, width)
         start = at[heads]
+        end = len(anchors)
+        if begin + end < n and len(at) and at[-1] == end - 1 and windows[-1] < width:
+            # The last snippet may go on in the next piece, which starts with it.
+            end, start, windows, heads = start[-1], start[:-1], windows[:-1], heads[:-1]
         content = mix(mix(hashes[start]) + hashes[start + windows - 1]) + windows.astype(np.uint64)
         parts.append((start + begin, windows, anchor[heads], content))
+        begin += int(end)
     start, windows, anchor, content = (np.concatenate(x) for x in zip(*parts, strict=True))
     content, sample, which = np.unique(content, return_index=True, return_inverse=True)
     first = np.full(len(content), NO_ID)
@@ -207,7 +217,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, key: str = "doc_id",
 
     def send(table: pa.Table) -> pa.Table:
         data, bounds = text_bytes(table.column(text))
-        found = find_snippets(data, bounds, ids_of(table, key), width, n)
+        found = find_snippets(data, bounds, ids_of(table, key), without_id(table, key), width, n)
         parts, rows = stretches(found.bucket), []
         for i, j in parts:
             windows = found.windows[found.sample[i:j]]
@@ -255,7 +265,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50, key: str = "doc_id",
     def cut(table: pa.Table, known: pa.Table) -> pa.Table:
         data, bounds = text_bytes(table.column(text))
         ids = ids_of(table, key)
-        found = find_snippets(data, bounds, ids, width, n)
+        found = find_snippets(data, bounds, ids, without_id(table, key), width, n)
         windows = found.windows[found.sample]
         first = np.concatenate([[0], np.cumsum(windows)])
         low = np.repeat(found.first, windows)

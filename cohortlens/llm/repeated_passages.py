@@ -46,12 +46,18 @@ def ids_of(table: pa.Table, key: str) -> np.ndarray:
     return one_array(table.column(key)).cast(pa.int64()).fill_null(NO_ID).to_numpy()
 
 
+def without_id(table: pa.Table, key: str) -> np.ndarray:
+    """Which rows have no id; the largest possible number is an id like any other."""
+    return one_array(table.column(key)).is_null().to_numpy(zero_copy_only=False)
+
+
 def first_seen(table: pa.Table, key: str, text: str, width: int) -> tuple:
     """Words, window starts, window hashes, document per window; distinct hashes and their first documents."""
     words = split_words(table.column(text))
     starts, hashes = windows(words, width)
-    docs = ids_of(table, key)[words.rows()[starts]]
-    starts, hashes, docs = (x[docs != NO_ID] for x in (starts, hashes, docs))
+    rows = words.rows()[starts]
+    named = ~without_id(table, key)[rows]
+    starts, hashes, docs = (x[named] for x in (starts, hashes, ids_of(table, key)[rows]))
     distinct, inverse = np.unique(hashes, return_inverse=True)
     first = np.full(len(distinct), NO_ID)
     np.minimum.at(first, inverse, docs)

@@ -6,10 +6,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortlens.llm.byte_passages import merge_scan, remove_repeated_bytes
+from cohortlens.llm import byte_passages
+from cohortlens.llm.byte_passages import find_snippets, merge_scan, remove_repeated_bytes, text_bytes
 from cohortlens.llm.periodic_runs import collapse_runs
+from cohortlens.llm.repeated_passages import remove_repeated
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -64,6 +67,30 @@ def test_repeated_bytes_of_odd_rows(spark, odd):
     assert remove_repeated_bytes(odd.limit(0)).count() == 0
 
 
+def test_snippets_do_not_depend_on_the_order_of_rows(monkeypatch):
+    monkeypatch.setattr(byte_passages, "AT_ONCE", 700)
+    rows = list(enumerate([*copies(5), "ab" * 2000, "x" * 3001]))
+
+    def found(rows):
+        data, bounds = text_bytes(pa.array([t for _, t in rows]))
+        got = find_snippets(data, bounds, np.array([i for i, _ in rows]), np.zeros(len(rows), bool), 50, 7)
+        texts = [data[got.start[k]:got.start[k] + got.windows[k] + 49].tobytes() for k in got.sample]
+        return list(zip(got.bucket.tolist(), got.first.tolist(), texts, strict=True)), got.windows.sum()
+
+    first = found(rows)
+    assert first[1] == sum(max(len(t.encode()) - 49, 0) for _, t in rows)
+    for seed in range(4):
+        random.Random(seed).shuffle(rows)
+        assert found(rows) == first
+
+
+def test_largest_possible_id_is_an_id(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(-1, text), (2**63 - 1, text), (None, text)], "doc_id long, text string")
+    for cut, size in ((remove_repeated_bytes(docs), len(text)), (remove_repeated(docs), 30)):
+        assert {r.doc_id: r.n_removed for r in cut.collect()} == {-1: 0, 2**63 - 1: size, None: 0}
+
+
 def test_one_long_text_against_its_copy(spark):
     rng = random.Random(9)
     text = "".join(rng.choice("abcdefghij ") for _ in range(3_000_000))
