@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.plans.study import Study
 
@@ -35,3 +36,10 @@ def test_code_match_is_a_broadcast_hash_join(study, capsys):
 def test_any_claim_lower_bound_reaches_scan(study, capsys):
     plan = _plan(study.any_claim_timing, capsys)
     assert "GreaterThanOrEqual(dos_from,2019-01-01)" in plan
+
+
+def test_tasks_stay_small_as_shuffles_grow(spark, tmp_path):
+    Study.open(spark, str(tmp_path), persist=False)  # applies the settings
+    counted = spark.range(6_000_000).select(F.xxhash64("id").alias("pers_id")).groupBy("pers_id").count()
+    rows = counted.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()
+    assert sum(r.n for r in rows) == 6_000_000 and max(r.n for r in rows) < 2_000_000
