@@ -27,11 +27,13 @@ def tolerance_sweep(rows: DataFrame, cfg: StudyConfig) -> DataFrame:
     by_person = Window.partitionBy("pers_id").orderBy("episode_id")
     before = F.max("episode_end").over(by_person.rowsBetween(Window.unboundedPreceding, -1))
     fine = summarise_episodes(rows).withColumn("_apart", F.datediff("episode_start", before))
-    tolerances = F.explode(F.array(*(F.lit(g) for g in cfg.episode_tolerances)))
-    each = fine.select("pers_id", "episode_id", "episode_start", "cpt_dos_min", "baby_count", "_apart", tolerances.alias("gap_days"))
-    begins = F.coalesce(F.col("_apart") > F.col("gap_days"), F.lit(True)).cast("int")
-    wide = each.withColumn("_wide", F.sum(begins).over(Window.partitionBy("pers_id", "gap_days").orderBy("episode_id"))) \
-        .groupBy("gap_days", "pers_id", "_wide").agg(F.coalesce(F.min("cpt_dos_min"), F.min("episode_start")).alias("delivery_dt"),
+    # All tolerances are numbered in one scan, before the rows are repeated for each.
+    so_far = by_person.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    number = lambda gap: F.sum(F.coalesce(F.col("_apart") > gap, F.lit(True)).cast("int")).over(so_far)
+    numbered = fine.select("pers_id", "episode_start", "cpt_dos_min", "baby_count", F.array(*map(number, cfg.episode_tolerances)).alias("_numbers"))
+    tolerances = F.array(*map(F.lit, cfg.episode_tolerances))
+    each = numbered.select("pers_id", "episode_start", "cpt_dos_min", "baby_count", F.explode(F.arrays_zip(tolerances.alias("gap_days"), F.col("_numbers").alias("_wide"))).alias("_each"))
+    wide = each.select("*", "_each.*").groupBy("gap_days", "pers_id", "_wide").agg(F.coalesce(F.min("cpt_dos_min"), F.min("episode_start")).alias("delivery_dt"),
                                                      F.max("baby_count").alias("baby_count")) \
         .where(F.year("delivery_dt").between(cfg.first_report_year, cfg.last_report_year))
     apart = F.datediff("delivery_dt", F.lag("delivery_dt").over(Window.partitionBy("gap_days", "pers_id").orderBy("delivery_dt")))

@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.config import StudyConfig
+from cohortlens.plans.episode_checks import tolerance_sweep
 from cohortlens.plans.study import Study
 
 
@@ -43,3 +45,16 @@ def test_tasks_stay_small_as_shuffles_grow(spark, tmp_path):
     counted = spark.range(6_000_000).select(F.xxhash64("id").alias("pers_id")).groupBy("pers_id").count()
     rows = counted.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()
     assert sum(r.n for r in rows) == 6_000_000 and max(r.n for r in rows) < 2_000_000
+
+
+def test_tolerances_share_one_scan(spark):
+    # made-up delivery rows: a split delivery and a later one
+    rows = [(1, 1, 10, "2020-01-01", "2020-01-03"), (1, 2, 11, "2020-01-20", "2020-01-21"), (1, 3, 12, "2022-05-01", "2022-05-02")]
+    made = spark.createDataFrame(rows, "pers_id long, episode_id long, clm_id long, a string, b string").selectExpr(
+        "pers_id", "episode_id", "clm_id", "date(a) AS dos_from", "date(b) AS dos_thru", "'ICD-10-CM' AS code_type", "1 AS baby_count",
+        *(f"date(NULL) AS {c}" for c in ("line_dos_from", "line_dos_thru", "admit_dt", "discharge_dt", "dob")),
+        "0 AS mult_dob", "'unknown' AS age_status", "NULL AS age_at_dos")
+    swept = tolerance_sweep(made, StudyConfig())
+    assert {r.gap_days: (r.n_episodes, r.n_short) for r in swept.collect()} == {1: (3, 1), 7: (3, 1), **dict.fromkeys((30, 90, 180, 270), (2, 0))}
+    after = swept._jdf.queryExecution().sparkPlan().toString().split("Generate explode")[0]
+    assert after.count("Window [") == 1  # only the intervals are found per tolerance
