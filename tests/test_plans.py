@@ -47,6 +47,14 @@ def test_tasks_stay_small_as_shuffles_grow(spark, tmp_path):
     assert sum(r.n for r in rows) == 6_000_000 and max(r.n for r in rows) < 2_000_000
 
 
+def test_one_persons_claims_are_joined_by_several_tasks(spark, tmp_path):
+    Study.open(spark, str(tmp_path), persist=False)  # applies the settings
+    claims = spark.range(2_500_000).select(F.lit(7).cast("long").alias("pers_id"), F.xxhash64("id").alias("clm_id"))
+    persons = spark.range(1000).select(F.col("id").alias("pers_id"), F.lit(1).alias("known"))
+    rows = claims.join(persons.hint("merge"), "pers_id", "left").groupBy(F.spark_partition_id()).agg(F.count("known").alias("n")).collect()
+    assert sum(r.n for r in rows) == 2_500_000 and max(r.n for r in rows) < 2_000_000
+
+
 def test_tolerances_share_one_scan(spark):
     # made-up delivery rows: a split delivery and a later one
     rows = [(1, 1, 10, "2020-01-01", "2020-01-03"), (1, 2, 11, "2020-01-20", "2020-01-21"), (1, 3, 12, "2022-05-01", "2022-05-02")]
