@@ -31,7 +31,7 @@ from cohortlens.llm.words import BASE, INVERSE, mix, one_array, spread, window_h
 
 SEED = 16
 SPANS = T.ArrayType(T.StructType([T.StructField("first_byte", T.LongType()), T.StructField("bytes", T.LongType())]))
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 18
 
 
 class Snippets(NamedTuple):
@@ -53,7 +53,7 @@ class Snippets(NamedTuple):
 
 def squeezed(data: np.ndarray) -> bytes:
     """Bytes with zstd, after their number."""
-    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=4).compress(data.tobytes(), asbytes=True)
+    return len(data).to_bytes(8, "little") + pa.Codec("zstd", compression_level=2).compress(data.tobytes(), asbytes=True)
 
 
 def restored(data: bytes) -> np.ndarray:
@@ -75,13 +75,12 @@ def seed_hashes(data: np.ndarray) -> np.ndarray:
     n = len(data) - SEED + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    eights = np.empty(-(-(len(data) - 7) // 8) * 8, np.uint64)
-    padded = np.append(data, np.zeros(15, np.uint8))
-    for shift in range(8):
-        eights[shift::8] = padded[shift:shift + len(eights)].view(np.uint64)
-    hashes = eights[:n] * np.uint64(BASE) + eights[SEED - 8:SEED - 8 + n] * np.uint64(INVERSE)
+    eights = np.ndarray(len(data) - 7, np.uint64, np.ascontiguousarray(data), strides=(1,))  # one at every byte
+    hashes = eights[:n] * np.uint64(BASE)
+    hashes += eights[SEED - 8:] * np.uint64(INVERSE)
     hashes ^= hashes >> np.uint64(32)
-    return hashes * np.uint64(BASE)
+    hashes *= np.uint64(BASE)
+    return hashes
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
