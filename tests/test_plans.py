@@ -55,6 +55,18 @@ def test_one_persons_claims_are_joined_by_several_tasks(spark, tmp_path):
     assert sum(r.n for r in rows) == 2_500_000 and max(r.n for r in rows) < 2_000_000
 
 
+def test_scan_tasks_stay_small_as_tables_grow(spark, tmp_path):
+    table = str(tmp_path / "claims")
+    spark.range(0, 4_000_000, 1, 1).select(F.xxhash64("id").alias("clm_id")).write.option("parquet.block.size", 2 << 20).parquet(table)
+    Study.open(spark, str(tmp_path), persist=False)  # applies the settings
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)  # as on a table with far more data than cores
+    try:
+        rows = spark.read.parquet(table).groupBy(F.spark_partition_id()).agg(F.count("clm_id").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sum(r.n for r in rows) == 4_000_000 and max(r.n for r in rows) < 2_500_000
+
+
 def test_tolerances_share_one_scan(spark):
     # made-up delivery rows: a split delivery and a later one
     rows = [(1, 1, 10, "2020-01-01", "2020-01-03"), (1, 2, 11, "2020-01-20", "2020-01-21"), (1, 3, 12, "2022-05-01", "2022-05-02")]
