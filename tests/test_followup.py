@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens import jobs
 from cohortlens.config import StudyConfig
@@ -54,6 +55,22 @@ def test_next_event_looks_ahead_within_its_limit(spark):
         (1, D("2020-01-01"), D("2020-01-05")), (1, D("2020-01-05"), None), (2, None, None), (3, D("2020-01-01"), None)]
 
 
+def test_next_event_does_not_repeat_joins_that_only_add_columns(spark):
+    df = spark.createDataFrame([(1, D("2020-01-01")), (1, D("2020-01-01"))], "k long, d date")
+    more = df.join(spark.range(4321).select(F.col("id").alias("k"), (F.col("id") * 2).alias("more")), "k", "left")
+    got = next_event(more, spark.createDataFrame([(1, D("2020-01-03"))], "k long, e date"), "k", "d", "e", 10)
+    assert rows_of(got) == [(1, D("2020-01-01"), 2, D("2020-01-03"))] * 2
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 4321") == 1
+
+
+def test_months_of_coverage_are_matched_once_and_apart_from_picking_them(spark):
+    episodes = spark.createDataFrame([(1, 1, D("2020-11-10"), 2020, 1, D("2020-11-12"), "Medicaid")], EPISODE)
+    cover = months(spark, *[(1, m, "Medicaid") for m in (202001, 202010, 202011, 202012, 202101, 202102, 202104)], (2, 202011, "Medicaid"))
+    got = P.postpartum_records(episodes, line(spark, (1, 5, 2020, "2020-11-12", 1)), cover, CFG)
+    assert [r.months_covered for r in got.collect()] == [4]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions") == 1
+
+
 def test_postpartum_coverage_never_rises(spark, data_root):
     got = {(r.delivery_year, r.ins, r.month): r for r in jobs.postpartum_coverage(spark, f"{data_root}/sf0.001").collect()}
     assert got and all(got[y, i, 0].pct_covered == 1 for y, i, _ in got)
